@@ -1,0 +1,18 @@
+"""Total orders over rows: sort keys with explicit NULL placement."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def asc_nulls_last(names: Sequence[str]) -> list[Column]:
+    return [F.col(n).asc_nulls_last() for n in names]
+
+
+def tie_breakers(columns: Sequence[str], exclude: Sequence[str]) -> list[Column]:
+    """Remaining columns, in schema order, ascending with NULLs last."""
+    skip = set(exclude)
+    return [F.col(c).asc_nulls_last() for c in columns if c not in skip]
