@@ -20,7 +20,7 @@ INT_DATE = "yyyyMMdd"  # sales dates held as integers
 def parse_date_text(text: ColumnOrName, fmt: str, strict: bool = True) -> Column:
     """Parse date text; NULL or blank text gives NULL."""
     c = col(text)
-    parsed = F.to_date(c, fmt) if strict else F.try_to_date(c, F.lit(fmt))
+    parsed = F.to_date(c, fmt) if strict else F.try_to_date(c, fmt)
     return F.when(F.trim(c) != F.lit(""), parsed)
 
 
@@ -31,10 +31,10 @@ def parse_int_date(value: ColumnOrName, strict: bool = True) -> Column:
     long (negatives included). No range test: 20600101 stays.
     """
     text = col(value).cast("string")
-    parsed = F.to_date(text, INT_DATE) if strict else F.try_to_date(text, F.lit(INT_DATE))
+    parsed = F.to_date(text, INT_DATE) if strict else F.try_to_date(text, INT_DATE)
     return F.when((text != F.lit("0")) & (F.length(text) == 8), parsed)
 
 
 def is_valid_date_text(text: ColumnOrName, fmt: str) -> Column:
     """True when the text parses as a real calendar date in ``fmt``."""
-    return F.try_to_date(col(text), F.lit(fmt)).isNotNull()
+    return F.try_to_date(col(text), fmt).isNotNull()

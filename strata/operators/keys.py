@@ -66,10 +66,15 @@ def number_rows(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     samples_per_bucket: int = DEFAULT_SAMPLES_PER_BUCKET,
     seed: int = 7,
+    running_sum: str | None = None,
+    running_name: str = "running_total",
 ) -> DataFrame:
     """Prepend ``name``: 1..n with no gaps or repeats, by ``order`` ascending,
     NULLs last. Rows equal in every order column may take either number.
 
+    With ``running_sum``, also append ``running_name``: the inclusive running
+    total of that column in the same order (NULLs count as 0).
+
     Cost: one count, one bounded sample collected to the driver (about
     ``samples_per_bucket`` rows per bucket), one shuffle on the bucket, and a
     broadcast of one offset per bucket (at most ``MAX_BUCKETS`` rows).
@@ -88,16 +93,26 @@ def number_rows(
                 if not boundaries or b != boundaries[-1]:
                     boundaries.append(b)
     bucketed = df.withColumn("_bucket", _bucket_of(key, boundaries, key_type))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    per_bucket = [F.count(F.lit(1)).alias("_rows")]
+    if running_sum:
+        per_bucket.append(F.sum(F.coalesce(F.col(running_sum), F.lit(0))).alias("_sum"))
+    counts = bucketed.groupBy("_bucket").agg(*per_bucket)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offset_cols = [F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")]
+    if running_sum:
+        offset_cols.append(F.sum("_sum").over(before).alias("_sum_offset"))
+    # At most MAX_BUCKETS rows: a single-task window and a bounded broadcast.
+    offsets = counts.select("_bucket", *offset_cols)
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
         name, (F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )
-    return numbered.select(name, *df.columns)
+    out = [name, *df.columns]
+    if running_sum:
+        inclusive = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        numbered = numbered.withColumn(
+            running_name,
+            F.coalesce(F.col("_sum_offset"), F.lit(0)) + F.sum(F.coalesce(F.col(running_sum), F.lit(0))).over(inclusive),
+        )
+        out.append(running_name)
+    return numbered.select(*out)

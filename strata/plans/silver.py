@@ -48,10 +48,13 @@ def silver_customers(raw: DataFrame, strict: bool = True) -> DataFrame:
     return clean_customer_columns(latest_per_key(raw, "cst_id", latest_customer_order()), strict)
 
 
-def silver_products(raw: DataFrame, strict: bool = True) -> DataFrame:
+def silver_products(raw: DataFrame, strict: bool = True, full_key_column: str | None = None) -> DataFrame:
     """One row per raw version: category id and short key split from the full
     key, cost defaulted, line decoded, and validity ranges derived from
-    consecutive starts of the same full raw key (the raw end is discarded)."""
+    consecutive starts of the same full raw key (the raw end is discarded).
+
+    ``full_key_column`` also keeps the full raw key under that name, for
+    merges that re-derive ranges per key later."""
     with_start = raw.withColumn("prd_start", parse_date_text("prd_start_dt", DAY_FIRST, strict))
     order = [F.col(c).asc_nulls_last() for c in ["prd_start", "prd_id", *PRODUCT_TIES]]
     ranged = derive_end_dates(with_start, "prd_key", "prd_start", order, end="prd_end")
@@ -64,6 +67,7 @@ def silver_products(raw: DataFrame, strict: bool = True) -> DataFrame:
         C.decode_product_line("prd_line").alias("prd_line"),
         F.col("prd_start").alias("prd_start_dt"),
         F.col("prd_end").alias("prd_end_dt"),
+        *([F.col("prd_key").alias(full_key_column)] if full_key_column else []),
     )
 
 
