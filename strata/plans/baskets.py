@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.plans.gold import with_star
+
 
 def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` baskets,
@@ -31,10 +33,14 @@ def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
         "confidence_ab double, confidence_ba double, lift double"
     if n_baskets == 0:
         return spark.createDataFrame([], schema)
-    # ceil(min_support * n_baskets) must equal min_orders exactly.
-    min_support = (min_orders - 0.5) / n_baskets
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, 0.0)), minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.filter(F.size("items") == 2).select(
+    mined = baskets.count()
+    if mined == 0:
+        return spark.createDataFrame([], schema)
+    # FP-growth keeps itemsets in at least ceil(min_support * mined) baskets;
+    # this choice makes that bound exactly min_orders.
+    min_support = min(1.0, max(min_orders - 0.5, 0.0) / mined)
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+    pairs = model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
         F.array_min("items").alias("product_a"),
         F.array_max("items").alias("product_b"),
         F.col("freq").cast("bigint").alias("orders_together"),
@@ -56,3 +62,17 @@ def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
             (together / n * n * n / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the raw feeds: a brute-force pair count.
+PRODUCT_PAIR_AFFINITY_SQL = with_star(
+    "WITH b AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS x FROM silver_sales"
+    " WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),"
+    " n AS (SELECT count(DISTINCT o)::DOUBLE AS n FROM b),"
+    " i AS (SELECT x, count(*)::DOUBLE AS c FROM b GROUP BY x),"
+    " p AS (SELECT b1.x AS a, b2.x AS bb, count(*)::BIGINT AS t FROM b b1 JOIN b b2 ON b1.o = b2.o"
+    " AND b1.x < b2.x GROUP BY 1, 2 HAVING count(*) >= 20)"
+    " SELECT p.a AS product_a, p.bb AS product_b, p.t AS orders_together, p.t / n.n AS support,"
+    " p.t / ia.c AS confidence_ab, p.t / ib.c AS confidence_ba, p.t / n.n * n.n * n.n / (ia.c * ib.c) AS lift"
+    " FROM p, n, i ia, i ib WHERE ia.x = p.a AND ib.x = p.bb"
+)

@@ -209,7 +209,8 @@ def with_star(select_sql: str) -> str:
     """Prefix a statement with the Silver and Gold common table expressions."""
     return (
         f"WITH {SILVER_CTES_SQL}, dim_customers AS ({DIM_CUSTOMERS_BODY_SQL}),"
-        f" dim_products AS ({DIM_PRODUCTS_BODY_SQL}), fact_sales AS ({FACT_SALES_BODY_SQL})\n{select_sql}"
+        f" dim_products AS ({DIM_PRODUCTS_BODY_SQL}), fact_sales AS ({FACT_SALES_BODY_SQL})\n"
+        f"SELECT * FROM (\n{select_sql}\n)"
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import norm
 from strata.functions.dates import DAY_FIRST, parse_date_text
+from strata.plans.gold import with_star
 from strata.plans.star import Star
 
 ERROR_COUNT = "error_count"
@@ -297,3 +298,119 @@ def repeated_key_rows(star: Star) -> DataFrame:
         for obj, df, key in sources
     ]
     return reduce(DataFrame.unionByName, frames)
+
+
+# Reference SQL (DuckDB) over the raw feeds; Silver and Gold come from the
+# common table expressions of ``with_star``.
+def _identity_sql(obj: str, table: str, key: str) -> str:
+    return (
+        f"SELECT '{obj}' AS object, count(*)::BIGINT AS error_count FROM {table} WHERE {key} IS NULL"
+        f" OR {key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"
+    )
+
+
+def _count_sql(obj: str, table: str, cond: str, label: str = "error_count") -> str:
+    return f"SELECT '{obj}' AS object, count(*)::BIGINT AS {label} FROM {table} WHERE {cond}"
+
+
+_DAY_FIRST_SQL = "CASE WHEN trim({c}) <> '' THEN strptime({c}, '%d-%m-%Y')::DATE END"
+
+CHECK_BODY_SQL = {
+    "dq_bronze_customer_id": _identity_sql(B_CUST, "crm_cust_info", "cst_id"),
+    "dq_bronze_first_name": _count_sql(B_CUST, "crm_cust_info", "cst_firstname <> trim(cst_firstname)"),
+    "dq_bronze_crm_gender": _count_sql(B_CUST, "crm_cust_info", "upper(trim(cst_gndr)) NOT IN ('M', 'F')"),
+    "dq_bronze_product_name": _count_sql(B_PRD, "crm_prd_info", "prd_nm <> trim(prd_nm)"),
+    "dq_bronze_product_line": _count_sql(
+        B_PRD, "crm_prd_info", "upper(trim(prd_line)) NOT IN ('M', 'R', 'S', 'T')"
+    ),
+    "dq_bronze_product_cost": _count_sql(
+        B_PRD, "crm_prd_info", "prd_cost IS NULL OR CAST(prd_cost AS DECIMAL(38,4)) < 0"
+    ),
+    "dq_bronze_product_dates": _count_sql(
+        B_PRD,
+        "crm_prd_info",
+        f"{_DAY_FIRST_SQL.format(c='prd_start_dt')} > {_DAY_FIRST_SQL.format(c='prd_end_dt')}",
+    ),
+    "dq_bronze_order_date": _count_sql(
+        B_SALES,
+        "crm_sales_info",
+        "sls_order_dt IS NULL OR sls_order_dt <= 0 OR length(sls_order_dt::VARCHAR) <> 8"
+        " OR sls_order_dt > 20500101 OR sls_order_dt < 19000101",
+    ),
+    "dq_bronze_sales_math": _count_sql(
+        B_SALES,
+        "crm_sales_info",
+        "sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0"
+        " OR sls_quantity <= 0 OR sls_price <= 0"
+        " OR sls_sales::BIGINT <> sls_quantity::BIGINT * abs(sls_price::BIGINT)",
+    ),
+    "dq_bronze_erp_gender": _count_sql(
+        "Bronze.erp_cust_az12", "erp_cust_az12", "upper(trim(gen)) NOT IN ('M', 'F', 'MALE', 'FEMALE')"
+    ),
+    "dq_bronze_country": _count_sql("Bronze.erp_loc_a101", "erp_loc_a101", "cntry IS NULL OR trim(cntry) = ''"),
+    "dq_bronze_category": _count_sql(
+        "Bronze.erp_px_cat_g1v2",
+        "erp_px_cat_g1v2",
+        "cat <> trim(cat) OR subcat <> trim(subcat) OR maintenance <> trim(maintenance)",
+    ),
+    "dq_silver_customer_id": _identity_sql(S_CUST, "silver_customers", "cst_id"),
+    "dq_silver_create_date": _count_sql(S_CUST, "silver_customers", "cst_create_date IS NULL"),
+    "dq_silver_product_id": _identity_sql(S_PRD, "silver_products", "prd_id"),
+    "dq_silver_product_cost": _count_sql(S_PRD, "silver_products", "prd_cost < 0"),
+    "dq_silver_product_dates": _count_sql(S_PRD, "silver_products", "prd_start_dt > prd_end_dt"),
+    "dq_silver_order_number": _identity_sql(S_SALES, "silver_sales", "sls_ord_num"),
+    "dq_silver_sales_positive": _count_sql(
+        S_SALES, "silver_sales", "sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0"
+    ),
+    "dq_silver_birthdate": _count_sql("Silver.erp_cust_az12", "silver_demographics", "bdate IS NULL"),
+    "dq_silver_country": _count_sql("Silver.erp_loc_a101", "silver_locations", "cntry = 'N/A'"),
+    "dq_silver_category": _count_sql(
+        "Silver.erp_px_cat_g1v2",
+        "silver_categories",
+        "cat <> upper(trim(cat)) OR subcat <> upper(trim(subcat)) OR maintenance <> upper(trim(maintenance))",
+    ),
+    "dq_gold_customer_rows": _count_sql("Gold.dim_customers", "dim_customers", "TRUE", "row_count"),
+    "dq_gold_product_rows": _count_sql("Gold.dim_products", "dim_products", "TRUE", "row_count"),
+    "dq_gold_sales_rows": _count_sql("Gold.fact_sales", "fact_sales", "TRUE", "row_count"),
+    "dq_gold_orphans": (
+        "SELECT 'Gold.fact_sales' AS object, count(*)::BIGINT AS error_count FROM fact_sales f"
+        " LEFT JOIN dim_customers c ON f.customer_key = c.customer_key"
+        " LEFT JOIN dim_products p ON f.product_key = p.product_key"
+        " WHERE c.customer_key IS NULL OR p.product_key IS NULL"
+    ),
+    "dq_gold_null_keys": (
+        "SELECT 'Gold.fact_sales' AS object, (sum(CASE WHEN customer_key IS NULL THEN 1 ELSE 0 END)"
+        " + sum(CASE WHEN product_key IS NULL THEN 1 ELSE 0 END))::BIGINT AS error_count FROM fact_sales"
+    ),
+}
+
+CHECK_SQL = {name: with_star(body) for name, body in CHECK_BODY_SQL.items()}
+
+QUALITY_REPORT_SQL = with_star(
+    " UNION ALL ".join(
+        f"SELECT '{c.name}' AS check_name, object, '{c.kind}' AS kind, {c.kind}::BIGINT AS count_value"
+        f" FROM ({CHECK_BODY_SQL[c.name]})"
+        for c in CHECKS
+    )
+)
+
+REPEATED_KEY_ROWS_SQL = with_star(
+    " UNION ALL ".join(
+        f"SELECT '{obj}' AS object, {key}::VARCHAR AS key_value, count(*)::BIGINT AS occurrences FROM {table}"
+        f" WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"
+        for obj, table, key in (
+            (B_CUST, "crm_cust_info", "cst_id"),
+            (S_CUST, "silver_customers", "cst_id"),
+            (S_PRD, "silver_products", "prd_id"),
+            (S_SALES, "silver_sales", "sls_ord_num"),
+        )
+    )
+)
+
+ORPHAN_FACT_ROWS_SQL = with_star(
+    "SELECT f.*, p.product_key IS NULL AS missing_product, c.customer_key IS NULL AS missing_customer"
+    " FROM fact_sales f"
+    " LEFT JOIN (SELECT DISTINCT product_key FROM dim_products) p ON f.product_key = p.product_key"
+    " LEFT JOIN (SELECT DISTINCT customer_key FROM dim_customers) c ON f.customer_key = c.customer_key"
+    " WHERE p.product_key IS NULL OR c.customer_key IS NULL"
+)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import DAY_FIRST, INT_DATE, YEAR_FIRST
 from strata.operators.keys import DEFAULT_ROWS_PER_BUCKET
 from strata.plans import silver
-from strata.plans.gold import fact_sales
+from strata.plans.gold import fact_sales, with_star
 from strata.plans.star import Star
 from strata.sources.feeds import FEEDS, MAX_STRING_CHARS, enforce_bounds, read_feed
 from strata.sources.warehouse import Warehouse
@@ -158,3 +158,55 @@ def validate_feeds(raw: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, frames)
+
+
+# Reference SQL (DuckDB) over the raw feeds registered as views by name.
+def _validate_feeds_sql() -> str:
+    parts = []
+    for name, spec in FEEDS.items():
+        for f in spec.schema.fields:
+            c = f.name
+            if c in spec.bounded_columns:
+                parts.append((name, c, "too_long", f"length({c}) > {MAX_STRING_CHARS}"))
+            if (name, c) in DATE_TEXT_FORMATS:
+                fmt = "%Y-%m-%d" if DATE_TEXT_FORMATS[(name, c)] == YEAR_FIRST else "%d-%m-%Y"
+                parts.append((name, c, "bad_date", f"trim({c}) <> '' AND try_strptime({c}, '{fmt}') IS NULL"))
+            if c == "prd_cost":
+                parts.append((name, c, "bad_number", f"{c} IS NOT NULL AND TRY_CAST({c} AS DECIMAL(38,4)) IS NULL"))
+            if c in INT_DATE_COLUMNS:
+                parts.append(
+                    (name, c, "bad_int_date",
+                     f"length({c}::VARCHAR) = 8 AND try_strptime({c}::VARCHAR, '%Y%m%d') IS NULL")
+                )
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{r}' AS rule,"
+        f" count(*) FILTER (WHERE {cond})::BIGINT AS bad_rows FROM {t}"
+        for t, c, r, cond in parts
+    )
+
+
+VALIDATE_FEEDS_SQL = _validate_feeds_sql()
+
+BRONZE_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT 'bronze' AS layer, '{name}' AS table_name, count(*)::BIGINT AS row_count FROM {name}" for name in FEEDS
+)
+
+
+def _warehouse_refresh_sql() -> str:
+    silver_ctes = {
+        "crm_cust_info": "silver_customers",
+        "crm_prd_info": "silver_products",
+        "crm_sales_info": "silver_sales",
+        "erp_cust_az12": "silver_demographics",
+        "erp_loc_a101": "silver_locations",
+        "erp_px_cat_g1v2": "silver_categories",
+    }
+    rows = [f"SELECT 'bronze' AS layer, '{n}' AS table_name, 'ok' AS status, count(*)::BIGINT AS row_count FROM {n}"
+            for n in FEEDS]
+    rows += [f"SELECT 'silver', '{n}', 'ok', count(*)::BIGINT FROM {cte}" for n, cte in silver_ctes.items()]
+    rows += [f"SELECT 'gold', '{n}', 'ok', count(*)::BIGINT FROM {n}" for n in ("dim_customers", "dim_products",
+                                                                               "fact_sales")]
+    return with_star(" UNION ALL ".join(rows))
+
+
+WAREHOUSE_REFRESH_SQL = _warehouse_refresh_sql()

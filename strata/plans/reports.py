@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import as_of_date
 from strata.operators.keys import DEFAULT_ROWS_PER_BUCKET, number_rows
+from strata.plans.gold import with_star
 
 MONEY = "decimal(28,4)"
 RUNNING_MONEY = "decimal(38,4)"
@@ -442,3 +443,180 @@ def customers_without_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFr
     return dim_customers.join(used, dim_customers["customer_key"] == used["_ck"], "left_anti").select(
         "customer_key", "customer_id", "customer_number", "create_date", "country"
     )
+
+
+# Reference SQL (DuckDB) over the raw feeds, with the reporting date pinned
+# to 2025-01-01 and the default parameters.
+_AS_OF_SQL = "DATE '2025-01-01'"
+_RATIO_SQL = "CASE WHEN ({d}) <> 0 THEN ({n})::DOUBLE / ({d})::DOUBLE END"
+
+SALES_BY_MONTH_SQL = with_star(
+    "SELECT date_trunc('month', order_date)::DATE AS order_month, count(*)::BIGINT AS lines,"
+    " count(DISTINCT order_number)::BIGINT AS orders, count(DISTINCT customer_key)::BIGINT AS customers,"
+    " sum(quantity)::BIGINT AS quantity, sum(sales_amount)::DECIMAL(28,4) AS revenue"
+    " FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1"
+)
+
+SALES_BY_CATEGORY_SQL = with_star(
+    "SELECT *, " + _RATIO_SQL.format(n="revenue", d="sum(revenue) OVER ()") + " AS revenue_share FROM ("
+    " SELECT p.category, p.subcategory, count(*)::BIGINT AS lines,"
+    " count(DISTINCT f.order_number)::BIGINT AS orders, sum(f.quantity)::BIGINT AS quantity,"
+    " sum(f.sales_amount)::DECIMAL(28,4) AS revenue"
+    " FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1, 2)"
+)
+
+SALES_BY_COUNTRY_SQL = with_star(
+    "SELECT *, " + _RATIO_SQL.format(n="revenue", d="orders") + " AS avg_order_value FROM ("
+    " SELECT c.country, count(DISTINCT f.customer_key)::BIGINT AS customers,"
+    " count(DISTINCT f.order_number)::BIGINT AS orders, sum(f.sales_amount)::DECIMAL(28,4) AS revenue"
+    " FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1)"
+)
+
+SALES_BY_CUSTOMER_PROFILE_SQL = with_star(
+    "SELECT c.gender, c.marital_status, count(DISTINCT f.customer_key)::BIGINT AS customers,"
+    " count(DISTINCT f.order_number)::BIGINT AS orders, sum(f.sales_amount)::DECIMAL(28,4) AS revenue"
+    " FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1, 2"
+)
+
+_CUSTOMER_TOTALS_SQL = (
+    "SELECT customer_key, count(DISTINCT order_number)::BIGINT AS orders, count(*)::BIGINT AS lines,"
+    " sum(quantity)::BIGINT AS quantity, sum(sales_amount)::DECIMAL(28,4) AS revenue,"
+    " min(order_date) AS first_order_date, max(order_date) AS last_order_date"
+    " FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key"
+)
+
+CUSTOMER_LIFETIME_VALUE_SQL = with_star(
+    "SELECT t.customer_key, d.customer_id, t.orders, t.lines, t.quantity, t.revenue, t.first_order_date,"
+    " t.last_order_date, " + _RATIO_SQL.format(n="t.revenue", d="t.orders") + " AS avg_order_value"
+    f" FROM ({_CUSTOMER_TOTALS_SQL}) t LEFT JOIN dim_customers d ON t.customer_key = d.customer_key"
+)
+
+TOP_CUSTOMERS_SQL = with_star(
+    "SELECT * FROM (SELECT row_number() OVER (ORDER BY t.revenue DESC NULLS LAST, t.customer_key)::INT AS rank,"
+    " t.customer_key, d.customer_number, d.first_name, d.last_name, d.country, t.revenue"
+    f" FROM ({_CUSTOMER_TOTALS_SQL}) t LEFT JOIN dim_customers d ON t.customer_key = d.customer_key)"
+    " WHERE rank <= 10"
+)
+
+_PRODUCT_REVENUE_SQL = (
+    "SELECT product_key, sum(sales_amount)::DECIMAL(28,4) AS revenue FROM fact_sales"
+    " WHERE product_key IS NOT NULL GROUP BY product_key"
+)
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_star(
+    "SELECT category, rank, product_key, product_number, product_name, revenue FROM ("
+    " SELECT p.category, row_number() OVER (PARTITION BY p.category"
+    " ORDER BY r.revenue DESC NULLS LAST, r.product_key)::INT AS rank,"
+    " r.product_key, p.product_number, p.product_name, r.revenue"
+    f" FROM ({_PRODUCT_REVENUE_SQL}) r JOIN dim_products p ON r.product_key = p.product_key) WHERE rank <= 3"
+)
+
+ORDER_TOTALS_SQL = with_star(
+    "SELECT order_number, count(*)::BIGINT AS lines, count(DISTINCT product_key)::BIGINT AS products,"
+    " sum(quantity)::BIGINT AS quantity, sum(sales_amount)::DECIMAL(28,4) AS revenue,"
+    " min(order_date) AS order_date, min(customer_key) AS customer_key"
+    " FROM fact_sales WHERE order_number IS NOT NULL GROUP BY order_number"
+)
+
+SHIPPING_LEAD_TIMES_SQL = with_star(
+    "SELECT year(order_date)::INT AS order_year, count(*)::BIGINT AS lines,"
+    " avg(ship_date - order_date)::DOUBLE AS avg_ship_days, max(ship_date - order_date)::INT AS max_ship_days,"
+    " count(*) FILTER (WHERE ship_date < order_date)::BIGINT AS early_ship_lines,"
+    " count(*) FILTER (WHERE due_date IS NOT NULL AND due_date < ship_date)::BIGINT AS late_lines"
+    " FROM fact_sales WHERE order_date IS NOT NULL AND ship_date IS NOT NULL GROUP BY 1"
+)
+
+_AGE_SQL = (
+    f"year({_AS_OF_SQL}) - year(c.birthdate) - CASE WHEN month({_AS_OF_SQL}) < month(c.birthdate)"
+    f" OR (month({_AS_OF_SQL}) = month(c.birthdate) AND day({_AS_OF_SQL}) < day(c.birthdate)) THEN 1 ELSE 0 END"
+)
+
+CUSTOMER_AGE_BANDS_SQL = with_star(
+    "SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age >= 65 THEN '65+' WHEN age >= 55 THEN '55-64'"
+    " WHEN age >= 45 THEN '45-54' WHEN age >= 35 THEN '35-44' WHEN age >= 25 THEN '25-34'"
+    " ELSE 'under 25' END AS age_band, count(DISTINCT customer_key)::BIGINT AS customers,"
+    " count(DISTINCT order_number)::BIGINT AS orders, sum(sales_amount)::DECIMAL(28,4) AS revenue"
+    f" FROM (SELECT f.*, {_AGE_SQL} AS age FROM fact_sales f"
+    " LEFT JOIN dim_customers c ON f.customer_key = c.customer_key) GROUP BY 1"
+)
+
+RFM_SCORES_SQL = with_star(
+    "SELECT customer_key, recency_days, frequency, monetary,"
+    " (1 + (5 * (row_number() OVER (ORDER BY recency_days DESC, customer_key) - 1)) // count(*) OVER ())::INT"
+    " AS r_score,"
+    " (1 + (5 * (row_number() OVER (ORDER BY frequency, customer_key) - 1)) // count(*) OVER ())::INT AS f_score,"
+    " (1 + (5 * (row_number() OVER (ORDER BY monetary, customer_key) - 1)) // count(*) OVER ())::INT AS m_score"
+    f" FROM (SELECT customer_key, ({_AS_OF_SQL} - max(order_date))::INT AS recency_days,"
+    " count(DISTINCT order_number)::BIGINT AS frequency,"
+    " coalesce(sum(sales_amount), 0)::DECIMAL(28,4) AS monetary FROM fact_sales"
+    " WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_key)"
+)
+
+COHORT_RETENTION_SQL = with_star(
+    "WITH act AS (SELECT DISTINCT customer_key, date_trunc('month', order_date)::DATE AS m FROM fact_sales"
+    " WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),"
+    " coh AS (SELECT customer_key, min(m) AS cohort_month FROM act GROUP BY customer_key),"
+    " cells AS (SELECT c.cohort_month, ((year(a.m) - year(c.cohort_month)) * 12"
+    " + month(a.m) - month(c.cohort_month))::INT AS months_since,"
+    " count(DISTINCT a.customer_key)::BIGINT AS active_customers"
+    " FROM act a JOIN coh c ON a.customer_key = c.customer_key GROUP BY 1, 2),"
+    " sizes AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM coh GROUP BY 1)"
+    " SELECT cells.cohort_month, months_since, active_customers, cohort_size,"
+    " active_customers::DOUBLE / cohort_size AS retention FROM cells JOIN sizes USING (cohort_month)"
+)
+
+CATEGORY_GROWTH_BY_YEAR_SQL = with_star(
+    "WITH y AS (SELECT p.category, year(f.order_date)::INT AS order_year,"
+    " sum(f.sales_amount)::DECIMAL(28,4) AS revenue FROM fact_sales f"
+    " LEFT JOIN dim_products p ON f.product_key = p.product_key WHERE f.order_date IS NOT NULL GROUP BY 1, 2)"
+    " SELECT y.category, y.order_year, y.revenue, prev.revenue AS prev_revenue,"
+    " " + _RATIO_SQL.format(n="y.revenue - prev.revenue", d="prev.revenue") + " AS growth"
+    " FROM y LEFT JOIN y prev ON prev.category IS NOT DISTINCT FROM y.category"
+    " AND prev.order_year = y.order_year - 1"
+)
+
+RUNNING_MONTHLY_REVENUE_SQL = with_star(
+    "SELECT order_month, revenue,"
+    " sum(coalesce(revenue, 0)) OVER (PARTITION BY year(order_month) ORDER BY order_month"
+    " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(38,4) AS ytd_revenue,"
+    " sum(coalesce(revenue, 0)) OVER (ORDER BY order_month"
+    " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(38,4) AS cumulative_revenue"
+    " FROM (SELECT date_trunc('month', order_date)::DATE AS order_month,"
+    " sum(sales_amount)::DECIMAL(28,4) AS revenue FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)"
+)
+
+FACT_SALES_AS_OF_SQL = with_star(
+    "SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, p.prd_id AS product_id,"
+    " c.customer_key, s.sls_order_dt AS order_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity,"
+    " s.sls_price AS price, p.prd_cost AS unit_cost,"
+    " (s.sls_sales - p.prd_cost * s.sls_quantity)::DECIMAL(38,4) AS margin"
+    " FROM silver_sales s LEFT JOIN silver_products p ON p.prd_key = s.sls_prd_key"
+    " AND p.prd_start_dt <= s.sls_order_dt AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)"
+    " LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id"
+)
+
+CATEGORY_MARGIN_SQL = with_star(
+    "SELECT category, revenue, cost_of_goods, (revenue - cost_of_goods)::DECIMAL(38,4) AS margin,"
+    " " + _RATIO_SQL.format(n="revenue - cost_of_goods", d="revenue") + " AS margin_pct FROM ("
+    " SELECT p.category, sum(f.sales_amount)::DECIMAL(28,4) AS revenue,"
+    " coalesce(sum(p.cost * f.quantity), 0)::DECIMAL(38,4) AS cost_of_goods"
+    " FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1)"
+)
+
+PRODUCT_ABC_CLASSES_SQL = with_star(
+    "SELECT r.product_key, d.product_number, r.revenue, r.revenue_rank,"
+    " r.cum::DOUBLE / r.total::DOUBLE AS cumulative_share,"
+    " CASE WHEN (r.cum - r.revenue)::DOUBLE / r.total::DOUBLE < 0.80 THEN 'A'"
+    " WHEN (r.cum - r.revenue)::DOUBLE / r.total::DOUBLE < 0.95 THEN 'B' ELSE 'C' END AS abc_class"
+    " FROM (SELECT product_key, revenue,"
+    " row_number() OVER (ORDER BY revenue DESC, product_key)::BIGINT AS revenue_rank,"
+    " sum(revenue) OVER (ORDER BY revenue DESC, product_key ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    " AS cum, sum(revenue) OVER () AS total"
+    f" FROM ({_PRODUCT_REVENUE_SQL}) WHERE revenue > 0) r"
+    " LEFT JOIN dim_products d ON r.product_key = d.product_key"
+)
+
+CUSTOMERS_WITHOUT_SALES_SQL = with_star(
+    "SELECT customer_key, customer_id, customer_number, create_date, country FROM dim_customers d"
+    " WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.customer_key = d.customer_key)"
+)

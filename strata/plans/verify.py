@@ -58,3 +58,28 @@ def sample_latest_sales(fact: DataFrame, n: int = 5) -> DataFrame:
         F.col(c).asc_nulls_last() for c in gold.FACT_COLUMNS if c != "order_date"
     ]
     return fact.orderBy(*order).limit(n)
+
+
+# Reference SQL (DuckDB) over the raw feeds.
+VERIFY_ROW_COUNTS_SQL = gold.with_star(
+    "SELECT 'dim_customers' AS view_name, count(*)::BIGINT AS row_count FROM dim_customers"
+    " UNION ALL SELECT 'dim_products', count(*)::BIGINT FROM dim_products"
+    " UNION ALL SELECT 'fact_sales', count(*)::BIGINT FROM fact_sales"
+)
+VERIFY_JOIN_COVERAGE_SQL = gold.with_star(
+    "SELECT count(*)::BIGINT AS total_sales, count(pr.product_key)::BIGINT AS matched_products,"
+    " count(cu.customer_key)::BIGINT AS matched_customers FROM silver_sales sd"
+    " LEFT JOIN dim_products pr ON sd.sls_prd_key = pr.product_number"
+    " LEFT JOIN dim_customers cu ON sd.sls_cust_id = cu.customer_id"
+)
+VERIFY_MISSING_KEYS_SQL = gold.with_star(
+    "SELECT sum(CASE WHEN customer_key IS NULL THEN 1 ELSE 0 END)::BIGINT AS missing_customer_keys,"
+    " sum(CASE WHEN product_key IS NULL THEN 1 ELSE 0 END)::BIGINT AS missing_product_keys FROM fact_sales"
+)
+SAMPLE_CUSTOMERS_SQL = gold.with_star("SELECT * FROM dim_customers ORDER BY customer_key LIMIT 5")
+SAMPLE_PRODUCTS_SQL = gold.with_star("SELECT * FROM dim_products ORDER BY product_key LIMIT 5")
+SAMPLE_LATEST_SALES_SQL = gold.with_star(
+    "SELECT * FROM fact_sales ORDER BY order_date DESC NULLS FIRST, order_number ASC NULLS LAST,"
+    " product_key ASC NULLS LAST, customer_key ASC NULLS LAST, ship_date ASC NULLS LAST,"
+    " due_date ASC NULLS LAST, sales_amount ASC NULLS LAST, quantity ASC NULLS LAST, price ASC NULLS LAST LIMIT 5"
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
 from strata.plans import gold, silver
+from strata.plans.gold import with_star
 from strata.sources.feeds import CRM_SALES_INFO
 from strata.sources.warehouse import path_exists
 
@@ -120,3 +121,15 @@ def read_daily_revenue(spark: SparkSession, sink_dir: str) -> DataFrame:
         updates = spark.createDataFrame([], schema)
     latest = latest_per_key(updates, "order_date", [F.col("batch").desc()])
     return latest.select("order_date", "lines", "quantity", "revenue")
+
+
+# Reference SQL (DuckDB) over the raw feeds: the per-day totals the stream
+# converges to once the whole feed has arrived.
+def _daily_revenue_sql() -> str:
+    return with_star(
+        "SELECT sls_order_dt AS order_date, count(*)::BIGINT AS lines, sum(sls_quantity)::BIGINT AS quantity,"
+        " sum(sls_sales)::DECIMAL(28,4) AS revenue FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1"
+    )
+
+
+STREAM_DAILY_REVENUE_SQL = _daily_revenue_sql()

@@ -19,7 +19,13 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="strata-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="strata-test-warehouse-")
+    session = build_session(
+        "local[4]",
+        app_name="strata-tests",
+        shuffle_partitions=8,
+        extra_conf={"spark.sql.warehouse.dir": warehouse},
+    )
     session.sparkContext.setLogLevel("ERROR")
     checkpoint_dir(session, tempfile.mkdtemp(prefix="strata-test-ckpt-"))
     yield session
