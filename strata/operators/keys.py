@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import checkpoint_dir
+
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_SAMPLES_PER_BUCKET = 24
 MAX_BUCKETS = 20_000
@@ -68,6 +70,8 @@ def number_rows(
     seed: int = 7,
     running_sum: str | None = None,
     running_name: str = "running_total",
+    n: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Prepend ``name``: 1..n with no gaps or repeats, by ``order`` ascending,
     NULLs last. Rows equal in every order column may take either number.
@@ -75,13 +79,32 @@ def number_rows(
     With ``running_sum``, also append ``running_name``: the inclusive running
     total of that column in the same order (NULLs count as 0).
 
-    Cost: one count, one bounded sample collected to the driver (about
-    ``samples_per_bucket`` rows per bucket), one shuffle on the bucket, and a
-    broadcast of one offset per bucket (at most ``MAX_BUCKETS`` rows).
+    Cost: one count (skipped when ``n`` is given), one bounded sample
+    collected to the driver (about ``samples_per_bucket`` rows per bucket),
+    one shuffle on the bucket, and a broadcast of one offset per bucket (at
+    most ``MAX_BUCKETS`` rows). With several buckets and ``materialize``, the
+    input is checkpointed once so the sample, the bucket counts and the
+    numbering all read it instead of recomputing it.
     """
     key = _sort_key(order)
-    n = df.count()
+    if n is None:
+        n = df.count()
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
+    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    if buckets == 1:
+        # Small input: one numbered range, no offsets to add.
+        numbered = df.withColumn("_bucket", F.lit(0)).withColumn(name, F.row_number().over(within).cast("bigint"))
+        out = [name, *df.columns]
+        if running_sum:
+            inclusive = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            numbered = numbered.withColumn(
+                running_name, F.sum(F.coalesce(F.col(running_sum), F.lit(0))).over(inclusive)
+            )
+            out.append(running_name)
+        return numbered.select(*out)
+    if materialize:
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     boundaries: list = []
     key_type = df.select(key.alias("k")).schema["k"].dataType
     if buckets > 1:
@@ -103,7 +126,6 @@ def number_rows(
         offset_cols.append(F.sum("_sum").over(before).alias("_sum_offset"))
     # At most MAX_BUCKETS rows: a single-task window and a bounded broadcast.
     offsets = counts.select("_bucket", *offset_cols)
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
         name, (F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )

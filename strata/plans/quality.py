@@ -203,11 +203,32 @@ def identity_errors(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+FACT_CHECKS = ("dq_gold_sales_rows", "dq_gold_orphans", "dq_gold_null_keys")
+
+
+def _fact_checks_frame(star: Star, names: list[str]) -> DataFrame:
+    """The fact's row count, orphans and NULL keys in a single pass over the
+    fact rows flagged against both dimensions."""
+    flagged = orphan_flags(star.fact_sales, star.dim_products, star.dim_customers)
+    exprs = {
+        "dq_gold_sales_rows": F.count(F.lit(1)),
+        "dq_gold_orphans": F.count_if(F.col("missing_product") | F.col("missing_customer")),
+        "dq_gold_null_keys": F.sum(F.when(F.col("customer_key").isNull(), 1).otherwise(0))
+        + F.sum(F.when(F.col("product_key").isNull(), 1).otherwise(0)),
+    }
+    one = flagged.agg(*[exprs[n].cast("bigint").alias(n) for n in names])
+    return one.unpivot([], names, "check_name", "count_value")
+
+
 def _check_frames(star: Star, checks: list[Check]) -> list[DataFrame]:
     """One DataFrame of (check_name, count_value) rows per table pass."""
     tables = layer_tables(star)
     frames: list[DataFrame] = []
     simple: dict[str, list[Check]] = {}
+    fact_names = [c.name for c in checks if c.name in FACT_CHECKS]
+    if len(fact_names) > 1:
+        frames.append(_fact_checks_frame(star, fact_names))
+        checks = [c for c in checks if c.name not in FACT_CHECKS]
     for chk in checks:
         if chk.condition is not None or chk.kind == ROW_COUNT:
             simple.setdefault(chk.table, []).append(chk)

@@ -256,15 +256,16 @@ def rfm_scores(
         )
     )
 
+    # n is a single scalar, so it travels as a literal.
+    n = base.count()
+
     def position(df: DataFrame, order: list[str], name: str) -> DataFrame:
-        return number_rows(df, order, name, rows_per_bucket=rows_per_bucket)
+        return number_rows(df, order, name, rows_per_bucket=rows_per_bucket, n=n)
 
     with_neg = base.withColumn("_neg_recency", -F.col("recency_days"))
     ranked = position(with_neg, ["_neg_recency", "customer_key"], "_r")
     ranked = position(ranked, ["frequency", "customer_key"], "_f")
     ranked = position(ranked, ["monetary", "customer_key"], "_m")
-    # n is a single scalar, so it travels as a literal.
-    n = base.count()
 
     def score(pos: str) -> Column:
         return (F.lit(1) + F.call_function("div", F.lit(5) * (F.col(pos) - 1), F.lit(max(n, 1)))).cast("int")
@@ -413,6 +414,9 @@ def product_abc_classes(
     """Pareto classes of sold products by cumulative revenue share:
     A while the share before the product is under 80%, B under 95%, else C."""
     revenue = product_revenue(fact).filter(F.col("revenue") > 0).withColumn("_neg", -F.col("revenue"))
+    # The total and the count are scalars, so they travel as literals.
+    summary = revenue.agg(F.sum("revenue"), F.count(F.lit(1))).first()
+    total = summary[0]
     ranked = number_rows(
         revenue,
         ["_neg", "product_key"],
@@ -420,9 +424,8 @@ def product_abc_classes(
         rows_per_bucket=rows_per_bucket,
         running_sum="revenue",
         running_name="_cum",
+        n=summary[1],
     )
-    # The total is a single scalar, so it travels as a literal.
-    total = revenue.agg(F.sum("revenue")).first()[0]
     total_col = F.lit(total).cast(RUNNING_MONEY) if total is not None else F.lit(None).cast(RUNNING_MONEY)
     names = dim_products.select(F.col("product_key").alias("_pk"), "product_number")
     prior = _ratio(F.col("_cum") - F.col("revenue"), total_col)
