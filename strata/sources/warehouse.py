@@ -93,11 +93,24 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(self.table(layer, name))
 
+    def _qualified(self, path: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
     def create_table(self, layer: str, name: str, schema: T.StructType) -> None:
         """Register the table if absent, at its latest committed version (or an
-        empty one), so a new session picks up where the last one ended."""
+        empty one), so a new session picks up where the last one ended.
+
+        An entry of the same name that points outside this store's root (left
+        by another store in the same session) is re-registered here; the
+        tables are external, so dropping the entry leaves its files alone.
+        """
         if self.exists(layer, name):
-            return
+            folder = self._qualified(self._folder(layer, name)) + "/"
+            if self._qualified(self.location(layer, name)).startswith(folder):
+                return
+            self.spark.sql(f"DROP TABLE {self.table(layer, name)}")
         versions = self._committed_versions(layer, name)
         location = versions[-1] if versions else f"{self._folder(layer, name)}/v0-empty"
         self.spark.sql(
