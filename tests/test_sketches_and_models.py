@@ -74,7 +74,7 @@ def test_churn_model_beats_recency_on_a_later_period(star):
     model = models.fit_churn_model(star.fact_sales, cutoff, 365)
     held_out = models._prepared(models.churn_training_set(star.fact_sales, cutoff, 365))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    auc = evaluator.evaluate(model.transform(held_out))
+    auc = evaluator.evaluate(held_out.withColumn("rawPrediction", model.logit()))
     recency_only = evaluator.evaluate(held_out.withColumn("rawPrediction", F.col("recency_days")))
     assert auc > 0.5
     assert auc > recency_only
