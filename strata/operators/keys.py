@@ -61,6 +61,36 @@ def _bucket_of(key: Column, boundaries: list, key_type: T.StructType) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
 
 
+def rows_per_range(n: int, rows_per_bucket: int) -> int:
+    """How many contiguous ranges to cut ``n`` rows into."""
+    return min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
+
+
+def range_bucket(
+    df: DataFrame,
+    order: Sequence[str],
+    buckets: int,
+    n: int,
+    samples_per_bucket: int = DEFAULT_SAMPLES_PER_BUCKET,
+    seed: int = 7,
+) -> Column:
+    """A column 0..buckets-1 that cuts ``df`` into contiguous ranges of
+    ``order`` (ascending, NULLs last), from boundaries picked in a bounded
+    sample. Rows equal in every order column share a range."""
+    key = _sort_key(order)
+    if buckets <= 1 or n == 0:
+        return F.lit(0)
+    key_type = df.select(key.alias("k")).schema["k"].dataType
+    fraction = min(1.0, buckets * samples_per_bucket / n)
+    sample = [r["k"] for r in df.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()]
+    boundaries: list = []
+    if sample:
+        for b in (sample[(i * len(sample)) // buckets] for i in range(1, buckets)):
+            if not boundaries or b != boundaries[-1]:
+                boundaries.append(b)
+    return _bucket_of(key, boundaries, key_type)
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[str],
@@ -86,10 +116,9 @@ def number_rows(
     input is checkpointed once so the sample, the bucket counts and the
     numbering all read it instead of recomputing it.
     """
-    key = _sort_key(order)
     if n is None:
         n = df.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
+    buckets = rows_per_range(n, rows_per_bucket)
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     if buckets == 1:
         # Small input: one numbered range, no offsets to add.
@@ -105,17 +134,7 @@ def number_rows(
     if materialize:
         checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
-    boundaries: list = []
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    if buckets > 1:
-        fraction = min(1.0, buckets * samples_per_bucket / n)
-        sample = [r["k"] for r in df.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()]
-        if sample:
-            picks = [sample[(i * len(sample)) // buckets] for i in range(1, buckets)]
-            for b in picks:
-                if not boundaries or b != boundaries[-1]:
-                    boundaries.append(b)
-    bucketed = df.withColumn("_bucket", _bucket_of(key, boundaries, key_type))
+    bucketed = df.withColumn("_bucket", range_bucket(df, order, buckets, n, samples_per_bucket, seed))
     per_bucket = [F.count(F.lit(1)).alias("_rows")]
     if running_sum:
         per_bucket.append(F.sum(F.coalesce(F.col(running_sum), F.lit(0))).alias("_sum"))

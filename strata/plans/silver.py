@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions import cleanse as C
 from strata.functions.dates import DAY_FIRST, YEAR_FIRST, parse_date_text, parse_int_date
 from strata.operators.history import derive_end_dates
+from strata.operators.keys import DEFAULT_ROWS_PER_BUCKET
 from strata.operators.latest import latest_per_key
 
 AsOf = dt.date | str | Column | None
@@ -48,7 +49,12 @@ def silver_customers(raw: DataFrame, strict: bool = True) -> DataFrame:
     return clean_customer_columns(latest_per_key(raw, "cst_id", latest_customer_order()), strict)
 
 
-def silver_products(raw: DataFrame, strict: bool = True, full_key_column: str | None = None) -> DataFrame:
+def silver_products(
+    raw: DataFrame,
+    strict: bool = True,
+    full_key_column: str | None = None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
     """One row per raw version: category id and short key split from the full
     key, cost defaulted, line decoded, and validity ranges derived from
     consecutive starts of the same full raw key (the raw end is discarded).
@@ -56,8 +62,10 @@ def silver_products(raw: DataFrame, strict: bool = True, full_key_column: str |
     ``full_key_column`` also keeps the full raw key under that name, for
     merges that re-derive ranges per key later."""
     with_start = raw.withColumn("prd_start", parse_date_text("prd_start_dt", DAY_FIRST, strict))
-    order = [F.col(c).asc_nulls_last() for c in ["prd_start", "prd_id", *PRODUCT_TIES]]
-    ranged = derive_end_dates(with_start, "prd_key", "prd_start", order, end="prd_end")
+    ranged = derive_end_dates(
+        with_start, "prd_key", "prd_start", ["prd_start", "prd_id", *PRODUCT_TIES], end="prd_end",
+        rows_per_bucket=rows_per_bucket,
+    )
     return ranged.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
         C.category_id("prd_key").alias("cat_id"),

@@ -36,7 +36,10 @@ class Star:
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._silver("crm_prd_info", lambda: silver.silver_products(self.raw["crm_prd_info"], self.strict))
+        return self._silver(
+            "crm_prd_info",
+            lambda: silver.silver_products(self.raw["crm_prd_info"], self.strict, rows_per_bucket=self.rows_per_bucket),
+        )
 
     @cached_property
     def sales(self) -> DataFrame:
