@@ -1,84 +1,142 @@
 """Incremental merges of raw batches into Silver tables.
 
 Batches may come in any size and order; after all of them, the merged table
-equals the full Silver load over every row received. A merge writes a new
-table version and switches to it only on success, so a merge interrupted
-part-way leaves the previous state, and re-running it is safe.
+equals the full Silver load over every row received.
+
+Merged tables are stored hash-partitioned on their merge key, and a batch
+reads and rewrites only the partitions its keys fall in (dynamic partition
+overwrite), so a merge costs the batch plus the touched partitions, not the
+whole table. Every merge step is idempotent: re-applying a batch, or
+re-running one that stopped part-way, converges to the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.latest import latest_per_key
 from strata.plans import silver
+from strata.session import checkpoint_dir
 from strata.sources.feeds import CRM_CUST_INFO, CRM_PRD_INFO
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, path_exists
 
+DEFAULT_PARTITIONS = 64
+PART = "_part"
 # Stored merge state: the raw row that currently wins for each customer id.
 CUSTOMER_STATE = "crm_cust_info_latest_raw"
+CUSTOMERS = "crm_cust_info_merged"
 # Stored merge state: every raw product version received, tagged by batch.
 PRODUCT_STATE = "crm_prd_info_received"
-# Silver product history with the full raw key kept for later merges.
 PRODUCT_HISTORY = "crm_prd_info_history"
 
 
-def merge_customer_batch(store: Warehouse, batch: DataFrame) -> DataFrame:
+def _part_of(key: str, partitions: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(PART, T.IntegerType(), True)])
+    if path_exists(spark, path):
+        return spark.read.schema(full).parquet(path)
+    return spark.createDataFrame([], full)
+
+
+def _touched(df: DataFrame) -> list[int]:
+    """The partitions a batch touches: at most the partition count, so the
+    list is bounded and prunes the reads below to those partitions."""
+    return sorted(r[0] for r in df.select(PART).distinct().collect())
+
+
+def _replace_partitions(df: DataFrame, path: str) -> None:
+    """Overwrite only the partitions present in ``df``. The rows are
+    materialised first, because they are computed from the partitions
+    being replaced."""
+    checkpoint_dir(df.sparkSession)
+    (
+        df.checkpoint(eager=True)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART)
+        .parquet(path)
+    )
+
+
+def _path(store: Warehouse, name: str) -> str:
+    return f"{store.root}/silver/{name}"
+
+
+def merge_customer_batch(store: Warehouse, batch: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Merge one batch of raw customer rows into Silver customers by cst_id.
 
-    Only ids present in the batch are re-decided; for each, the stored winner
-    competes with the batch's rows under the Silver choice (greatest raw
-    create-date text, undated first, then the tie columns). Applying a batch
-    twice changes nothing, since the winner of a set is stable under repeats.
+    For each id in the batch, the stored winner competes with the batch's
+    rows under the Silver choice (greatest raw create-date text, undated
+    first, then the tie columns); the winner's cleaned row is stored.
     """
-    store.create_layers()
-    store.create_table("silver", CUSTOMER_STATE, CRM_CUST_INFO.schema)
-    state = store.read("silver", CUSTOMER_STATE)
-    incoming = batch.select(*[F.col(f.name).cast(f.dataType) for f in CRM_CUST_INFO.schema.fields]).filter(
-        F.col("cst_id").isNotNull()
+    spark = batch.sparkSession
+    incoming = (
+        batch.select(*[F.col(f.name).cast(f.dataType) for f in CRM_CUST_INFO.schema.fields])
+        .filter(F.col("cst_id").isNotNull())
+        .withColumn(PART, _part_of("cst_id", partitions))
     )
-    ids = incoming.select("cst_id").distinct()
-    untouched = state.join(ids, "cst_id", "left_anti")
-    contested = state.join(ids, "cst_id", "left_semi").unionByName(incoming)
-    winners = latest_per_key(contested, "cst_id", silver.latest_customer_order())
-    store.overwrite("silver", CUSTOMER_STATE, untouched.unionByName(winners), record=False)
-    cleaned = silver.clean_customer_columns(store.read("silver", CUSTOMER_STATE))
-    store.overwrite("silver", "crm_cust_info", cleaned, record=False)
-    return store.read("silver", "crm_cust_info")
+    touched = _touched(incoming)
+    if touched:
+        state = _read(spark, _path(store, CUSTOMER_STATE), CRM_CUST_INFO.schema).filter(F.col(PART).isin(touched))
+        winners = latest_per_key(state.unionByName(incoming), "cst_id", silver.latest_customer_order())
+        _replace_partitions(winners, _path(store, CUSTOMER_STATE))
+        fresh = _read(spark, _path(store, CUSTOMER_STATE), CRM_CUST_INFO.schema).filter(F.col(PART).isin(touched))
+        cleaned = silver.clean_customer_columns(fresh).withColumn(PART, _part_of("cst_id", partitions))
+        _replace_partitions(cleaned, _path(store, CUSTOMERS))
+    return read_customers(store)
+
+
+def read_customers(store: Warehouse) -> DataFrame:
+    spark = store.spark
+    schema = silver.clean_customer_columns(spark.createDataFrame([], CRM_CUST_INFO.schema)).schema
+    return _read(spark, _path(store, CUSTOMERS), schema).drop(PART)
 
 
-def merge_product_batch(store: Warehouse, batch: DataFrame, batch_id: str) -> DataFrame:
+STATE_SCHEMA = T.StructType([*CRM_PRD_INFO.schema.fields, T.StructField("_batch", T.StringType(), True)])
+
+
+def merge_product_batch(
+    store: Warehouse, batch: DataFrame, batch_id: str, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
     """Merge one batch of raw product versions into the product history.
 
-    Each batch is recorded under ``batch_id`` and takes effect once: a batch
-    already recorded is skipped, so a restart cannot double its rows. Only
-    the full product keys the batch touches get their validity ranges
-    re-derived; every other key's rows are carried over unchanged.
+    The batch's rows are stored under ``batch_id``, replacing any rows an
+    earlier attempt stored under the same id, so a batch takes effect once.
+    Only the full product keys the batch touches get their validity ranges
+    re-derived; other keys keep their stored rows.
     """
-    store.create_layers()
-    state_schema = T.StructType([*CRM_PRD_INFO.schema.fields, T.StructField("_batch", T.StringType(), True)])
-    store.create_table("silver", PRODUCT_STATE, state_schema)
-    received = store.read("silver", PRODUCT_STATE)
-    incoming = batch.select(*[F.col(f.name).cast(f.dataType) for f in CRM_PRD_INFO.schema.fields]).withColumn(
-        "_batch", F.lit(batch_id)
+    spark = batch.sparkSession
+    incoming = (
+        batch.select(*[F.col(f.name).cast(f.dataType) for f in CRM_PRD_INFO.schema.fields])
+        .withColumn("_batch", F.lit(batch_id))
+        .withColumn(PART, _part_of("prd_key", partitions))
     )
-    if received.filter(F.col("_batch") == batch_id).isEmpty():
-        store.overwrite("silver", PRODUCT_STATE, received.unionByName(incoming), record=False)
-        received = store.read("silver", PRODUCT_STATE)
-    # Re-deriving the touched keys is idempotent, so a restart after the batch
-    # was recorded still brings the history up to date.
+    touched = _touched(incoming)
+    if not touched:
+        return read_product_history(store)
+    state_path = _path(store, PRODUCT_STATE)
+    kept = _read(spark, state_path, STATE_SCHEMA).filter(F.col(PART).isin(touched) & (F.col("_batch") != batch_id))
+    _replace_partitions(kept.unionByName(incoming), state_path)
+
+    received = _read(spark, state_path, STATE_SCHEMA).filter(F.col(PART).isin(touched))
     keys = incoming.select(F.col("prd_key").alias("_full_key")).distinct()
-    affected_raw = received.join(keys, received["prd_key"] == keys["_full_key"], "left_semi").drop("_batch")
-    rederived = silver.silver_products(affected_raw, full_key_column="_full_key")
-    history_schema = rederived.schema
-    store.create_table("silver", PRODUCT_HISTORY, history_schema)
-    history = store.read("silver", PRODUCT_HISTORY)
-    untouched = history.join(keys, "_full_key", "left_anti")
-    store.overwrite("silver", PRODUCT_HISTORY, untouched.unionByName(rederived), record=False)
+    affected = received.join(keys, received["prd_key"] == keys["_full_key"], "left_semi").drop("_batch", PART)
+    rederived = silver.silver_products(affected, full_key_column="_full_key").withColumn(
+        PART, _part_of("_full_key", partitions)
+    )
+    history_path = _path(store, PRODUCT_HISTORY)
+    stored = _read(spark, history_path, rederived.drop(PART).schema).filter(F.col(PART).isin(touched))
+    untouched = stored.join(keys, "_full_key", "left_anti")
+    _replace_partitions(untouched.unionByName(rederived), history_path)
     return read_product_history(store)
 
 
 def read_product_history(store: Warehouse) -> DataFrame:
-    return store.read("silver", PRODUCT_HISTORY).drop("_full_key")
+    spark = store.spark
+    schema = silver.silver_products(spark.createDataFrame([], CRM_PRD_INFO.schema), full_key_column="_full_key").schema
+    return _read(spark, _path(store, PRODUCT_HISTORY), schema).drop(PART, "_full_key")
