@@ -442,7 +442,9 @@ def product_abc_classes(
 
 def customers_without_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Dimension rows whose key no fact row refers to."""
-    used = fact.select(F.col("customer_key").alias("_ck")).filter(F.col("_ck").isNotNull())
+    # Distinct keys first: partial aggregation shrinks the fact to one row
+    # per customer before the shuffle.
+    used = fact.select(F.col("customer_key").alias("_ck")).filter(F.col("_ck").isNotNull()).distinct()
     return dim_customers.join(used, dim_customers["customer_key"] == used["_ck"], "left_anti").select(
         "customer_key", "customer_id", "customer_number", "create_date", "country"
     )

@@ -56,8 +56,9 @@ def build_session(
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting always wins. Only when it is unset (a local test
-    session) is ``fallback`` (or a fresh local folder) installed.
+    The cluster's setting always wins. Only when it is unset is ``fallback``
+    installed; a fresh machine-local folder is used only for a local-mode
+    session, never on a cluster, where executors could not share it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -67,6 +68,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         return configured
     if current:
         return current
+    if fallback is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     path = fallback or tempfile.mkdtemp(prefix="strata-checkpoint-")
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
