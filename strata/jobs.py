@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import baskets, models, quality, refresh, reports, silver, sketches, verify
+from strata.plans import baskets, models, profiles, quality, refresh, reports, silver, sketches, verify
 from strata.plans.star import Star
 from strata.session import checkpoint_dir
 from strata.sources.feeds import read_feed, read_feeds
@@ -377,3 +377,129 @@ def monthly_sales_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def customer_churn_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return models.customer_churn_model(star_of(spark, feeds_dir).fact_sales, REPORTING_DATE)
+
+
+# -- single-rule profiles over whole tables -------------------------------------
+
+def decode_marital_status(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.decode_marital_status(star_of(spark, feeds_dir))
+
+
+def decode_crm_gender(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.decode_crm_gender(star_of(spark, feeds_dir))
+
+
+def decode_erp_gender(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.decode_erp_gender(star_of(spark, feeds_dir))
+
+
+def decode_product_line(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.decode_product_line(star_of(spark, feeds_dir))
+
+
+def standardize_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.standardize_country(star_of(spark, feeds_dir))
+
+
+def split_product_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.split_product_key(star_of(spark, feeds_dir))
+
+
+def default_cost(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.default_cost(star_of(spark, feeds_dir))
+
+
+def parse_int_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.parse_int_dates(star_of(spark, feeds_dir))
+
+
+def repair_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.repair_sales(star_of(spark, feeds_dir))
+
+
+def repair_price(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.repair_price(star_of(spark, feeds_dir))
+
+
+def strip_key_prefix(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.strip_key_prefix(star_of(spark, feeds_dir))
+
+
+def strip_key_separators(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.strip_key_separators(star_of(spark, feeds_dir))
+
+
+def null_future_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.null_future_date(star_of(spark, feeds_dir))
+
+
+def normalize_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.normalize_category(star_of(spark, feeds_dir))
+
+
+def resolve_gender(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.resolve_gender(star_of(spark, feeds_dir))
+
+
+def default_unknown(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.default_unknown(star_of(spark, feeds_dir))
+
+
+def join_demographics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.join_demographics(star_of(spark, feeds_dir))
+
+
+def join_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.join_location(star_of(spark, feeds_dir))
+
+
+def join_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.join_category(star_of(spark, feeds_dir))
+
+
+def lookup_product_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.lookup_product_key(star_of(spark, feeds_dir))
+
+
+def lookup_customer_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.lookup_customer_key(star_of(spark, feeds_dir))
+
+
+def semi_join_duplicates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.semi_join_duplicates(star_of(spark, feeds_dir))
+
+
+def dedup_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.dedup_latest(star_of(spark, feeds_dir))
+
+
+def derive_end_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.derive_end_dates(star_of(spark, feeds_dir))
+
+
+def customer_surrogate_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.customer_surrogate_key(star_of(spark, feeds_dir))
+
+
+def product_surrogate_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.product_surrogate_key(star_of(spark, feeds_dir))
+
+
+def count_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.count_rows(star_of(spark, feeds_dir))
+
+
+def count_non_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.count_non_null(star_of(spark, feeds_dir))
+
+
+def conditional_sum(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.conditional_sum(star_of(spark, feeds_dir))
+
+
+def group_having(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiles.group_having(star_of(spark, feeds_dir))
+
+
+def join_orphan_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.orphan_fact_rows(star_of(spark, feeds_dir))
