@@ -112,10 +112,6 @@ def strip_key_separators(c: ColumnOrName, sep: str = "-") -> Column:
     return F.replace(col(c), F.lit(sep), F.lit(""))
 
 
-def normalize_text(c: ColumnOrName) -> Column:
-    return norm(c)
-
-
 def default_unknown(c: ColumnOrName) -> Column:
     return F.coalesce(col(c), F.lit(UNKNOWN))
 

@@ -218,3 +218,118 @@ def group_having(star: Star) -> DataFrame:
     """Raw customer ids held by more than one row, with their row counts."""
     raw = star.raw["crm_cust_info"]
     return raw.groupBy("cst_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).filter("rows > 1")
+
+
+# Reference SQL (DuckDB) over the raw feeds, with the reporting date pinned
+# to 2025-01-01.
+def _map_sql(table: str, col: str, expr: str) -> str:
+    return f"SELECT {col}, {expr} AS result, count(*)::BIGINT AS rows FROM {table} GROUP BY {col}"
+
+
+_DECODE = "CASE upper(trim({c})) {whens} ELSE 'N/A' END"
+
+
+def _decode_sql(c: str, codes: dict[str, str]) -> str:
+    return _DECODE.format(c=c, whens=" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in codes.items()))
+
+
+_REPAIR_SALES = (
+    "CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0"
+    " OR sls_sales::BIGINT <> sls_quantity::BIGINT * abs(sls_price::BIGINT)"
+    " THEN sls_quantity::BIGINT * abs(sls_price::BIGINT) ELSE sls_sales END AS DECIMAL(18,4))"
+)
+_REPAIR_PRICE = (
+    "CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0"
+    " THEN sls_sales::BIGINT // nullif(sls_quantity::BIGINT, 0) ELSE sls_price END AS DECIMAL(18,4))"
+)
+_SALES_COMBOS = "SELECT sls_sales, sls_quantity, sls_price, count(*)::BIGINT AS rows FROM crm_sales_info GROUP BY 1, 2, 3"
+
+PROFILE_SQL = {
+    "decode_marital_status": _map_sql("crm_cust_info", "cst_marital_status",
+                                      _decode_sql("cst_marital_status", C.MARITAL_STATUS)),
+    "decode_crm_gender": _map_sql("crm_cust_info", "cst_gndr", _decode_sql("cst_gndr", C.CRM_GENDER)),
+    "decode_erp_gender": _map_sql("erp_cust_az12", "gen", _decode_sql("gen", C.ERP_GENDER)),
+    "decode_product_line": _map_sql("crm_prd_info", "prd_line", _decode_sql("prd_line", C.PRODUCT_LINE)),
+    "split_product_key": (
+        "SELECT prd_key, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_key, 7) AS short_key,"
+        " count(*)::BIGINT AS rows FROM crm_prd_info GROUP BY prd_key"
+    ),
+    "default_cost": _map_sql("crm_prd_info", "prd_cost", "coalesce(CAST(prd_cost AS DECIMAL(18,4)), 0)::DECIMAL(18,4)"),
+    "parse_int_date": (
+        "SELECT value, CASE WHEN value::VARCHAR <> '0' AND length(value::VARCHAR) = 8"
+        " THEN strptime(value::VARCHAR, '%Y%m%d')::DATE END AS result, count(*)::BIGINT AS rows"
+        " FROM (SELECT unnest([sls_order_dt, sls_ship_dt, sls_due_dt]) AS value FROM crm_sales_info) GROUP BY value"
+    ),
+    "repair_sales": (
+        f"SELECT sls_sales, sls_quantity, sls_price, {_REPAIR_SALES} AS repaired_sales, rows FROM ({_SALES_COMBOS})"
+        f" WHERE {_REPAIR_SALES} IS DISTINCT FROM sls_sales::DECIMAL(18,4)"
+    ),
+    "repair_price": (
+        f"SELECT sls_sales, sls_quantity, sls_price, {_REPAIR_PRICE} AS repaired_price, rows FROM ({_SALES_COMBOS})"
+        f" WHERE {_REPAIR_PRICE} IS DISTINCT FROM sls_price::DECIMAL(18,4)"
+    ),
+    "strip_key_prefix": "SELECT cid, substr(cid, 4) AS result FROM erp_cust_az12 WHERE cid LIKE 'NAS%'",
+    "strip_key_separators": "SELECT cid, replace(cid, '-', '') AS result FROM erp_loc_a101 WHERE cid LIKE '%-%'",
+    "null_future_date": (
+        "SELECT cid, bdate FROM erp_cust_az12 WHERE trim(bdate) <> ''"
+        " AND strptime(bdate, '%Y-%m-%d')::DATE > DATE '2025-01-01'"
+    ),
+    "normalize_category": (
+        "SELECT id, cat, upper(trim(cat)), subcat, upper(trim(subcat)), maintenance, upper(trim(maintenance))"
+        " FROM erp_px_cat_g1v2"
+    ),
+    "resolve_gender": gold.with_star(
+        "SELECT c.cst_gndr, d.gen, CASE WHEN c.cst_gndr <> 'N/A' THEN c.cst_gndr ELSE coalesce(d.gen, 'N/A') END,"
+        " count(*)::BIGINT FROM silver_customers c LEFT JOIN silver_demographics d ON c.cst_key = d.cid GROUP BY 1, 2"
+    ),
+    "default_unknown": gold.with_star(
+        "SELECT product_key, product_number, category_id, category, subcategory, maintenance FROM dim_products"
+        " WHERE category = 'UNKNOWN' OR subcategory = 'UNKNOWN' OR maintenance = 'UNKNOWN'"
+    ),
+    "join_demographics": gold.with_star(
+        "SELECT c.*, d.bdate, d.gen FROM silver_customers c LEFT JOIN silver_demographics d ON c.cst_key = d.cid"
+    ),
+    "join_location": gold.with_star(
+        "SELECT c.*, d.bdate, d.gen, l.cntry FROM silver_customers c"
+        " LEFT JOIN silver_demographics d ON c.cst_key = d.cid LEFT JOIN silver_locations l ON c.cst_key = l.cid"
+    ),
+    "join_category": gold.with_star(
+        "SELECT product_id, product_number, product_name, category_id, category, subcategory, maintenance, cost,"
+        " product_line, start_date FROM dim_products"
+    ),
+    "lookup_product_key": gold.with_star(
+        "SELECT s.*, p.product_key FROM silver_sales s LEFT JOIN dim_products p ON s.sls_prd_key = p.product_number"
+    ),
+    "lookup_customer_key": gold.with_star(
+        "SELECT s.*, c.customer_key FROM silver_sales s LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id"
+    ),
+    "semi_join_duplicates": (
+        "SELECT * FROM crm_cust_info WHERE cst_id IN"
+        " (SELECT cst_id FROM crm_cust_info GROUP BY cst_id HAVING count(*) > 1)"
+    ),
+    "dedup_latest": (
+        "SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS FIRST,"
+        " cst_key ASC NULLS LAST, cst_firstname ASC NULLS LAST, cst_lastname ASC NULLS LAST,"
+        " cst_marital_status ASC NULLS LAST, cst_gndr ASC NULLS LAST) = 1 AS kept"
+        " FROM crm_cust_info WHERE cst_id IS NOT NULL"
+    ),
+    "derive_end_dates": gold.with_star(
+        "SELECT prd_id, cat_id, prd_key, prd_start_dt, prd_end_dt FROM silver_products"
+    ),
+    "customer_surrogate_key": gold.with_star("SELECT customer_key, customer_id, customer_number FROM dim_customers"),
+    "product_surrogate_key": gold.with_star(
+        "SELECT product_key, product_id, product_number, start_date FROM dim_products"
+    ),
+    "count_rows": " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows FROM {t}"
+        for t in ("crm_cust_info", "crm_prd_info", "crm_sales_info", "erp_cust_az12", "erp_loc_a101",
+                  "erp_px_cat_g1v2")
+    ),
+    "group_having": "SELECT cst_id, count(*)::BIGINT AS rows FROM crm_cust_info GROUP BY cst_id HAVING count(*) > 1",
+}
+PROFILE_SQL["standardize_country"] = _map_sql(
+    "erp_loc_a101",
+    "cntry",
+    "CASE WHEN upper(trim(cntry)) = 'DE' THEN 'Germany' WHEN upper(trim(cntry)) IN ('US', 'USA') THEN 'United States'"
+    " WHEN cntry IS NULL OR trim(cntry) = '' THEN 'N/A' ELSE cntry END",
+)

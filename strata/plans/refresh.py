@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import DAY_FIRST, INT_DATE, YEAR_FIRST
+from strata.functions.dates import DAY_FIRST, INT_DATE, YEAR_FIRST, is_valid_date_text
 from strata.operators.keys import DEFAULT_ROWS_PER_BUCKET
 from strata.plans import silver
 from strata.plans.gold import fact_sales, with_star
@@ -123,7 +123,7 @@ def _feed_rules(name: str) -> list[tuple[str, str, F.Column]]:
         if (name, f.name) in DATE_TEXT_FORMATS:
             fmt = DATE_TEXT_FORMATS[(name, f.name)]
             rules.append(
-                (f.name, "bad_date", (F.trim(c) != F.lit("")) & F.try_to_date(c, fmt).isNull())
+                (f.name, "bad_date", (F.trim(c) != F.lit("")) & ~is_valid_date_text(c, fmt))
             )
         if f.name == "prd_cost":
             rules.append((f.name, "bad_number", c.isNotNull() & c.try_cast("decimal(38,4)").isNull()))

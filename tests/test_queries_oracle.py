@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
-from strata.plans import baskets, gold, quality, refresh, reports, silver, verify
+from strata.plans import baskets, gold, profiles, quality, refresh, reports, silver, verify
 from strata.streaming import sales as streams
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
@@ -47,6 +47,9 @@ CASES = {
     "stream_fact_sales": gold.FACT_SALES_SQL,
     "stream_daily_revenue": streams.STREAM_DAILY_REVENUE_SQL,
     **quality.CHECK_SQL,
+    **{("parse_int_dates" if k == "parse_int_date" else k): v for k, v in profiles.PROFILE_SQL.items()},
+    "join_orphan_rows": quality.ORPHAN_FACT_ROWS_SQL,
+    "conditional_sum": verify.VERIFY_MISSING_KEYS_SQL,
 }
 
 
