@@ -28,12 +28,11 @@ def bronze_load(spark: SparkSession, feeds_dir: str, store: Warehouse, fmt: str
     store.create_layers()
     for spec in FEEDS.values():
         store.create_table("bronze", spec.name, spec.schema)
-    written = []
-    for spec in FEEDS.values():
-        raw = read_feed(spark, feeds_dir, spec.name, fmt)
-        rows = store.overwrite("bronze", spec.name, enforce_bounds(raw, spec))
-        written.append(("bronze", spec.name, rows))
-    return spark.createDataFrame(written, "layer string, table_name string, row_count long")
+    frames = {spec.name: enforce_bounds(read_feed(spark, feeds_dir, spec.name, fmt), spec) for spec in FEEDS.values()}
+    counts = store.overwrite_all("bronze", frames)
+    return spark.createDataFrame(
+        [("bronze", name, rows) for name, rows in counts.items()], "layer string, table_name string, row_count long"
+    )
 
 
 def bronze_tables(store: Warehouse) -> dict[str, DataFrame]:
@@ -43,7 +42,7 @@ def bronze_tables(store: Warehouse) -> dict[str, DataFrame]:
 def load_silver(store: Warehouse, as_of: dt.date | str | None = None, strict: bool = True) -> dict[str, int]:
     """Rebuild the six Silver tables from Bronze (full overwrite each)."""
     star = Star(bronze_tables(store), as_of=as_of, strict=strict)
-    return {name: store.overwrite("silver", name, df) for name, df in star.silver_tables().items()}
+    return store.overwrite_all("silver", star.silver_tables())
 
 
 def silver_star(store: Warehouse, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Star:
@@ -56,13 +55,16 @@ def publish_gold(store: Warehouse, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKE
     """Publish both dimensions, then the fact from the stored dimensions, so
     the fact's surrogate keys always agree with the published ones."""
     star = silver_star(store, rows_per_bucket)
-    counts = {
-        "dim_customers": store.overwrite("gold", "dim_customers", star.dim_customers),
-        "dim_products": store.overwrite("gold", "dim_products", star.dim_products),
-    }
-    fact = fact_sales(star.sales, store.read("gold", "dim_products"), store.read("gold", "dim_customers"))
-    counts["fact_sales"] = store.overwrite("gold", "fact_sales", fact)
-    return counts
+    dims = {"dim_customers": star.dim_customers, "dim_products": star.dim_products}
+    written = store.write_all("gold", dims)
+    # The fact reads the new dimension versions before any of them is visible.
+    spark = store.spark
+    new_products = spark.read.parquet(written["dim_products"][0])
+    new_customers = spark.read.parquet(written["dim_customers"][0])
+    frames = {**dims, "fact_sales": fact_sales(star.sales, new_products, new_customers)}
+    written.update(store.write_all("gold", {"fact_sales": frames["fact_sales"]}))
+    store.commit_all("gold", frames, written)
+    return {name: rows for name, (_, rows) in written.items()}
 
 
 def gold_star(store: Warehouse) -> Star:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -128,30 +129,68 @@ class Warehouse:
         return rows.first()["data_type"]
 
     # -- writes -----------------------------------------------------------
-    def overwrite(self, layer: str, name: str, df: DataFrame, record: bool = True) -> int:
-        """Replace the table's contents with ``df``; returns the rows written.
-
-        The new version is written first; the catalog switches to it only
-        after the write job succeeded.
-        """
+    def write_version(self, layer: str, name: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` as a new, not yet visible version; returns its folder
+        and the rows written (observed on the write itself)."""
         self.create_table(layer, name, df.schema)
         target = self._new_version(layer, name)
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
-        rows = int(obs.get["rows"])
+        return target, int(obs.get["rows"])
+
+    def commit_version(self, layer: str, name: str, target: str, schema: T.StructType) -> None:
+        """Point the catalog entry at a written version."""
         current = self.spark.table(self.table(layer, name)).schema
-        if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
+        if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in schema.fields]:
             # A changed layout (such as a type migration) re-registers the table.
             self.spark.sql(f"DROP TABLE IF EXISTS {self.table(layer, name)}")
             self.spark.sql(
-                f"CREATE TABLE {self.table(layer, name)} ({_ddl(df.schema)}) USING parquet LOCATION '{target}'"
+                f"CREATE TABLE {self.table(layer, name)} ({_ddl(schema)}) USING parquet LOCATION '{target}'"
             )
         else:
             self.spark.sql(f"ALTER TABLE {self.table(layer, name)} SET LOCATION '{target}'")
         self.spark.catalog.refreshTable(self.table(layer, name))
-        if record:
-            self.audit.append(WriteResult(layer, name, "ok", rows))
-        return rows
+
+    def overwrite(self, layer: str, name: str, df: DataFrame, record: bool = True) -> int:
+        """Replace one table's contents with ``df``; returns the rows written.
+
+        The new version is written first; the catalog switches to it only
+        after the write job succeeded.
+        """
+        return self.overwrite_all(layer, {name: df}, record=record, parallel=False)[name]
+
+    def overwrite_all(
+        self, layer: str, frames: dict[str, DataFrame], record: bool = True, parallel: bool = True
+    ) -> dict[str, int]:
+        """Replace several tables of a layer together.
+
+        Every new version is written first (as concurrent Spark jobs when
+        ``parallel``); only when all writes succeeded do the catalog entries
+        switch, so a failure in any one leaves every table as it was.
+        """
+        written = self.write_all(layer, frames, parallel)
+        self.commit_all(layer, frames, written, record)
+        return {name: rows for name, (_, rows) in written.items()}
+
+    def write_all(
+        self, layer: str, frames: dict[str, DataFrame], parallel: bool = True
+    ) -> dict[str, tuple[str, int]]:
+        """Write new versions of several tables without making them visible."""
+        for name, df in frames.items():
+            self.create_table(layer, name, df.schema)
+        if parallel and len(frames) > 1:
+            with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+                futures = {name: pool.submit(self.write_version, layer, name, df) for name, df in frames.items()}
+                return {name: f.result() for name, f in futures.items()}
+        return {name: self.write_version(layer, name, df) for name, df in frames.items()}
+
+    def commit_all(
+        self, layer: str, frames: dict[str, DataFrame], written: dict[str, tuple[str, int]], record: bool = True
+    ) -> None:
+        for name, (target, rows) in written.items():
+            self.commit_version(layer, name, target, frames[name].schema)
+            if record:
+                self.audit.append(WriteResult(layer, name, "ok", rows))
 
     def audit_frame(self) -> DataFrame:
         """The writes of this run as (layer, table_name, status, row_count)."""

@@ -90,3 +90,20 @@ def test_csv_text_in_integer_column_fails(spark, scratch):
         fh.write(b"a,b,c,d,e,f,g,h,i\nSO1,P1,abc,20200101,20200102,20200103,10,1,10\n")
     with pytest.raises(Exception):
         read_feed(spark, folder, "crm_sales_info", fmt="csv").collect()
+
+
+def test_failed_feed_leaves_every_bronze_table_as_it_was(spark, scratch):
+    store = Warehouse(spark, os.path.join(scratch, "wh"))
+    good = os.path.join(scratch, "good")
+    _copy_feeds(data_dir("sf0.001"), good)
+    first = _counts(refresh.bronze_load(spark, good, store))
+    # Different, valid feeds, except for one made-up over-long category id.
+    cat = pq.read_table(os.path.join(data_dir("odd"), "erp_px_cat_g1v2.parquet"))
+    ids = cat.column("id").to_pylist()
+    ids[-1] = "y" * 60
+    bad_cat = cat.set_column(cat.schema.get_field_index("id"), "id", pa.array(ids))
+    bad = os.path.join(scratch, "bad")
+    _copy_feeds(data_dir("odd"), bad, {"erp_px_cat_g1v2": bad_cat})
+    with pytest.raises(Exception):
+        refresh.bronze_load(spark, bad, store)
+    assert {n: store.read("bronze", n).count() for n in FEED_NAMES} == first
