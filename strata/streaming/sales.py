@@ -10,6 +10,7 @@ written per batch id, which makes a replayed batch overwrite itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
@@ -31,31 +32,45 @@ def sales_stream(
     )
 
 
-def _run(writer, available_now: bool) -> None:
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+def _start(writer, trigger_interval: str | None) -> StreamingQuery:
+    """Start a query: with an interval it runs continuously; without one it
+    processes what has arrived and stops (and can be started again later)."""
+    if trigger_interval:
+        return writer.trigger(processingTime=trigger_interval).start()
+    return writer.trigger(availableNow=True).start()
 
 
-def stream_silver_sales(
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def start_silver_sales(
     spark: SparkSession,
     source_dir: str,
     sink_dir: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
-    available_now: bool = True,
-) -> DataFrame:
-    """Clean streamed lines exactly as the Silver load does and append them to
-    a Parquet table. Late or out-of-order lines are treated like all others."""
+    trigger_interval: str | None = None,
+) -> StreamingQuery:
+    """Start cleaning streamed lines into a Parquet Silver sales table."""
     cleaned = silver.silver_sales(sales_stream(spark, source_dir, file_glob))
     writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink_dir)
-    _run(writer.outputMode("append"), available_now)
+    return _start(writer.outputMode("append"), trigger_interval)
+
+
+def stream_silver_sales(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, file_glob: str = "*.parquet"
+) -> DataFrame:
+    """Clean every line that has arrived exactly as the Silver load does,
+    append it to the Silver table, and return the table. Late or out-of-order
+    lines are treated like all others."""
+    _finish(start_silver_sales(spark, source_dir, sink_dir, checkpoint, file_glob))
     return spark.read.parquet(sink_dir)
 
 
-def stream_fact_sales(
+def start_fact_sales(
     spark: SparkSession,
     source_dir: str,
     dim_products: DataFrame,
@@ -63,14 +78,27 @@ def stream_fact_sales(
     sink_dir: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
-    available_now: bool = True,
-) -> DataFrame:
-    """Append fact rows for streamed lines, looking up surrogate keys in the
-    published dimensions (stream-static left joins; fan-out kept)."""
+    trigger_interval: str | None = None,
+) -> StreamingQuery:
+    """Start appending fact rows for streamed lines, looking up surrogate keys
+    in the published dimensions (stream-static left joins; fan-out kept)."""
     cleaned = silver.silver_sales(sales_stream(spark, source_dir, file_glob))
     fact = gold.fact_sales(cleaned, dim_products, dim_customers)
     writer = fact.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink_dir)
-    _run(writer.outputMode("append"), available_now)
+    return _start(writer.outputMode("append"), trigger_interval)
+
+
+def stream_fact_sales(
+    spark: SparkSession,
+    source_dir: str,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    sink_dir: str,
+    checkpoint: str,
+    file_glob: str = "*.parquet",
+) -> DataFrame:
+    """Append fact rows for every line that has arrived; returns the table."""
+    _finish(start_fact_sales(spark, source_dir, dim_products, dim_customers, sink_dir, checkpoint, file_glob))
     return spark.read.parquet(sink_dir)
 
 
@@ -87,15 +115,15 @@ def daily_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_revenue(
+def start_daily_revenue(
     spark: SparkSession,
     source_dir: str,
     sink_dir: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
-    available_now: bool = True,
-) -> DataFrame:
-    """Maintain per-day totals from streamed lines.
+    trigger_interval: str | None = None,
+) -> StreamingQuery:
+    """Start maintaining per-day totals from streamed lines.
 
     The aggregation keeps one state row per day with no watermark, so a line
     for any day, however late, still updates it. Each micro-batch emits the
@@ -108,7 +136,14 @@ def stream_daily_revenue(
         batch.write.mode("overwrite").parquet(f"{sink_dir}/updates/batch={batch_id}")
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    _run(writer, available_now)
+    return _start(writer, trigger_interval)
+
+
+def stream_daily_revenue(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, file_glob: str = "*.parquet"
+) -> DataFrame:
+    """Bring the per-day totals up to date with every line that has arrived."""
+    _finish(start_daily_revenue(spark, source_dir, sink_dir, checkpoint, file_glob))
     return read_daily_revenue(spark, sink_dir)
 
 

@@ -95,3 +95,23 @@ def test_fact_stream_equals_batch_fact(spark, scratch):
 
 def test_tempdir_fixture_is_fresh(scratch):
     assert os.listdir(scratch) == [] and tempfile.gettempdir()
+
+
+def test_continuous_stream_resumes_after_stop(spark, scratch):
+    feeds = data_dir("sf0.001")
+    all_files = os.path.join(scratch, "all")
+    _split_sales_files(spark, feeds, all_files, 2)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    names = sorted(os.listdir(all_files))
+    shutil.copy(os.path.join(all_files, names[0]), landing)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    query = streams.start_silver_sales(spark, landing, sink, ckpt, trigger_interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    shutil.copy(os.path.join(all_files, names[1]), landing)
+    query = streams.start_silver_sales(spark, landing, sink, ckpt, trigger_interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    expected = silver.silver_sales(read_feed(spark, feeds, "crm_sales_info"))
+    assert rows_of_spark(spark.read.parquet(sink)) == rows_of_spark(expected)
