@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.functions.dates import parse_int_date
