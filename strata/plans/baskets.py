@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans.gold import with_star
+from strata.plans.reports import materialised
 
 
 def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
@@ -24,7 +25,8 @@ def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     )
     baskets_items = lines.distinct()
     n_baskets = baskets_items.select("order_number").distinct().count()
-    item_counts = baskets_items.groupBy("product").agg(F.count(F.lit(1)).alias("n_item"))
+    # One row per product, written once and read by the pruning and the ratios.
+    item_counts = materialised(baskets_items.groupBy("product").agg(F.count(F.lit(1)).alias("n_item")))
     frequent = item_counts.filter(F.col("n_item") >= min_orders)
     kept = baskets_items.join(frequent.select("product"), "product", "left_semi")
     baskets = kept.groupBy("order_number").agg(F.collect_set("product").alias("items")).filter(F.size("items") >= 2)

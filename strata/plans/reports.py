@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import as_of_date
 from strata.operators.keys import DEFAULT_ROWS_PER_BUCKET, number_rows
 from strata.plans.gold import with_star
+from strata.session import checkpoint_dir
 
 MONEY = "decimal(28,4)"
 RUNNING_MONEY = "decimal(38,4)"
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """Write a derived table once to the shared checkpoint folder, so later
+    passes read it instead of recomputing the fact behind it."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _ratio(num: Column, den: Column) -> Column:
     """num / den as a double; NULL when either is NULL or den is 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
@@ -256,6 +264,9 @@ def rfm_scores(
         )
     )
 
+    # One row per customer, written once: the count and the three rankings
+    # read it instead of re-aggregating the fact.
+    base = materialised(base)
     # n is a single scalar, so it travels as a literal.
     n = base.count()
 
@@ -413,7 +424,7 @@ def product_abc_classes(
 ) -> DataFrame:
     """Pareto classes of sold products by cumulative revenue share:
     A while the share before the product is under 80%, B under 95%, else C."""
-    revenue = product_revenue(fact).filter(F.col("revenue") > 0).withColumn("_neg", -F.col("revenue"))
+    revenue = materialised(product_revenue(fact).filter(F.col("revenue") > 0).withColumn("_neg", -F.col("revenue")))
     # The total and the count are scalars, so they travel as literals.
     summary = revenue.agg(F.sum("revenue"), F.count(F.lit(1))).first()
     total = summary[0]
