@@ -80,3 +80,15 @@ class Star:
             "erp_loc_a101": self.locations,
             "erp_px_cat_g1v2": self.categories,
         }
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Publish every Silver and Gold table of this star as a temporary
+        view (replacing any earlier one of the same name), so they can be
+        queried with SQL; returns the view names."""
+        views = {f"silver_{name}": df for name, df in self.silver_tables().items()}
+        views.update(
+            {"dim_customers": self.dim_customers, "dim_products": self.dim_products, "fact_sales": self.fact_sales}
+        )
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + name for name in views]

@@ -192,6 +192,18 @@ class Warehouse:
             if record:
                 self.audit.append(WriteResult(layer, name, "ok", rows))
 
+    def insert_by_position(self, layer: str, name: str, df: DataFrame, record: bool = True) -> int:
+        """Replace a stored table's contents with ``df``, binding columns by
+        position and casting each to the stored column's type; ``df``'s own
+        column names are ignored."""
+        target = self.read(layer, name).schema
+        if len(df.columns) != len(target.fields):
+            raise ValueError(f"{layer}.{name} has {len(target.fields)} columns, the rows have {len(df.columns)}")
+        bound = df.select(
+            *[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)]
+        )
+        return self.overwrite(layer, name, bound, record=record)
+
     def audit_frame(self) -> DataFrame:
         """The writes of this run as (layer, table_name, status, row_count)."""
         return self.spark.createDataFrame(

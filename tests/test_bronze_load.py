@@ -107,3 +107,30 @@ def test_failed_feed_leaves_every_bronze_table_as_it_was(spark, scratch):
     with pytest.raises(Exception):
         refresh.bronze_load(spark, bad, store)
     assert {n: store.read("bronze", n).count() for n in FEED_NAMES} == first
+
+
+def test_insert_binds_by_position_and_casts(spark, scratch):
+    from pyspark.sql import types as T
+
+    store = Warehouse(spark, os.path.join(scratch, "wh"))
+    store.create_layers()
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    store.create_table("silver", "pairs", schema)
+    rows = spark.createDataFrame([(1, 7), (2, 8)], "x int, y int")
+    assert store.insert_by_position("silver", "pairs", rows) == 2
+    got = store.read("silver", "pairs")
+    assert got.schema == schema
+    assert sorted(got.collect()) == [(1, "7"), (2, "8")]
+    with pytest.raises(ValueError):
+        store.insert_by_position("silver", "pairs", rows.select("x"))
+
+
+def test_star_views_answer_sql(spark):
+    from strata.plans.star import Star
+    from strata.sources.feeds import read_feeds
+
+    star = Star(read_feeds(spark, data_dir("sf0.001")))
+    names = star.register_views("v_")
+    assert "v_fact_sales" in names
+    n = spark.sql("SELECT count(*) FROM v_fact_sales").first()[0]
+    assert n == star.fact_sales.count()
