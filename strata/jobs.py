@@ -342,8 +342,11 @@ def stream_silver_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def stream_fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     star = star_of(spark, feeds_dir)
     run = run_folder(spark, "stream_fact_sales")
+    # Publish the dimensions once; every micro-batch then reads the stored rows.
+    products = reports.materialised(star.dim_products)
+    customers = reports.materialised(star.dim_customers)
     return streams.stream_fact_sales(
-        spark, feeds_dir, star.dim_products, star.dim_customers, f"{run}/table", f"{run}/checkpoint", SALES_FILE
+        spark, feeds_dir, products, customers, f"{run}/table", f"{run}/checkpoint", SALES_FILE
     )
 
 

@@ -81,7 +81,11 @@ def start_fact_sales(
     trigger_interval: str | None = None,
 ) -> StreamingQuery:
     """Start appending fact rows for streamed lines, looking up surrogate keys
-    in the published dimensions (stream-static left joins; fan-out kept)."""
+    in the published dimensions (stream-static left joins; fan-out kept).
+
+    The static side of a stream-static join is read again for every
+    micro-batch, so pass stored dimension tables, not lazily built ones.
+    """
     cleaned = silver.silver_sales(sales_stream(spark, source_dir, file_glob))
     fact = gold.fact_sales(cleaned, dim_products, dim_customers)
     writer = fact.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink_dir)
