@@ -112,11 +112,17 @@ def number_rows(
     Cost: one count (skipped when ``n`` is given), one bounded sample
     collected to the driver (about ``samples_per_bucket`` rows per bucket),
     one shuffle on the bucket, and a broadcast of one offset per bucket (at
-    most ``MAX_BUCKETS`` rows). With several buckets and ``materialize``, the
-    input is checkpointed once so the sample, the bucket counts and the
-    numbering all read it instead of recomputing it.
+    most ``MAX_BUCKETS`` rows). With ``materialize``, the input is
+    checkpointed once (before the count when ``n`` is unknown, otherwise only
+    when several ranges are needed), so no step recomputes it.
     """
     if n is None:
+        if materialize:
+            # Evaluate the input once: the count, the sample, the range
+            # counts and the numbering all read the written rows.
+            checkpoint_dir(df.sparkSession)
+            df = df.checkpoint(eager=True)
+            materialize = False
         n = df.count()
     buckets = rows_per_range(n, rows_per_bucket)
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])

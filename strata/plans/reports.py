@@ -436,6 +436,7 @@ def product_abc_classes(
         running_sum="revenue",
         running_name="_cum",
         n=summary[1],
+        materialize=False,
     )
     total_col = F.lit(total).cast(RUNNING_MONEY) if total is not None else F.lit(None).cast(RUNNING_MONEY)
     names = dim_products.select(F.col("product_key").alias("_pk"), "product_number")
