@@ -39,7 +39,7 @@ def _literal(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
-def _bucket_of(key: Column, boundaries: list, key_type: T.StructType) -> Column:
+def bucket_of(key: Column, boundaries: list, key_type: T.DataType) -> Column:
     """Number of boundaries strictly below ``key`` (binary search, O(log m))."""
     if not boundaries:
         return F.lit(0)
@@ -88,7 +88,7 @@ def range_bucket(
         for b in (sample[(i * len(sample)) // buckets] for i in range(1, buckets)):
             if not boundaries or b != boundaries[-1]:
                 boundaries.append(b)
-    return _bucket_of(key, boundaries, key_type)
+    return bucket_of(key, boundaries, key_type)
 
 
 def number_rows(
