@@ -1,4 +1,4 @@
-"""Remove repeated lines, also those one word away from an earlier one.
+"""Find repeated lines, also those one word away from an earlier one.
 
 Two lines are one edit apart (a word replaced, put in or left out) exactly when
 leaving out at most one word of each, at the same place, makes them equal. So
@@ -16,23 +16,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.graphs import saved
+
 #: Shorter lines are only removed when they repeat exactly: one word is too much of them.
 MIN_WORDS = 10
 
-_BLANKS = r"[\x20\x09-\x0D]+"
-
-
-def _words(line: Column) -> Column:
-    return F.filter(F.split(line, _BLANKS), lambda w: w != "")
+def _word_count(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _halves(words: Column, n: Column) -> Column:
+def _halves(line: Column, n: Column) -> Column:
     """Hashes of both halves, for partners at least as long and for partners one word shorter."""
     keys = []
     for least in (n, n - 1):
         half = F.floor(least / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("first"), least, F.slice(words, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("last"), least, F.slice(words, n - half + 1, half)))
+        for side in (half, -half):
+            keys.append(F.xxhash64(least, F.signum(side), F.call_function("substring_index", line, F.lit(" "), side)))
     return F.array(*keys)
 
 
@@ -68,45 +67,46 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line, words, n, hash) for every line with a word; lines count from 0, a null doc_id as the largest."""
+    """(doc_id, line, text) for every line that isn't blank; lines count from 0, a null doc_id as the largest."""
     lines = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
         F.posexplode(F.split("text", "\n")).alias("line", "text"),
     )
-    words = lines.select("doc_id", "line", _words(F.col("text")).alias("words"))
-    return words.withColumn("n", F.size("words")).where("n > 0").withColumn("hash", F.xxhash64("words"))
+    return lines.withColumn("text", F.btrim("text", F.lit(" \t\x0b\x0c\r"))).where("text <> ''")
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines that repeat an earlier one.
 
-    A line is what stands between line feeds; its words are separated by other
-    ASCII blanks. Lines are in order of doc_id, then place. A line goes if an
-    earlier one has the same words or, from ``min_words`` words on, differs by
-    one word. Lines are judged on the input, so near copies of a removed line go
-    too. Lines without words stay. Returns ``doc_id`` (null ids as the largest
-    long), ``line``, and ``first_doc_id`` and ``first_line`` of the earliest
-    such line. Repeated rows don't repeat each other.
+    A line is what stands between line feeds, without blanks at its ends; its
+    words are what stands between single spaces. Lines are in order of doc_id,
+    then place. A line goes if an earlier one is equal or, where both have
+    ``min_words`` words or more, differs by one word. Lines are judged on the
+    input, so near copies of a removed line go too. Blank lines stay. Returns
+    ``doc_id`` (null ids as the largest long), ``line``, and ``first_doc_id`` and
+    ``first_line`` of the earliest such line. Repeated rows don't repeat each other.
     """
-    lines = split_lines(documents)
+    lines = split_lines(documents).withColumn("hash", F.xxhash64("text"))
     place = F.struct("doc_id", "line")
-    halves = F.when(F.col("n") >= min_words, _halves(F.col("words"), F.col("n")))
-    distinct = lines.groupBy("hash").agg(F.min(F.struct(place.alias("place"), halves.alias("halves"))).alias("least"))
-    distinct = distinct.select("hash", "least.place", "least.halves")
+    counted = lines.withColumn("n", _word_count(F.col("text")))
+    halves = F.when(F.col("n") >= min_words, _halves(F.col("text"), F.col("n")))
+    least = F.min(F.struct(place.alias("place"), halves.alias("halves"))).alias("least")
+    distinct = saved(counted.groupBy("hash").agg(least).select("hash", "least.place", "least.halves"))
 
     half = distinct.select("hash", "place", F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
     chosen = half.join(shared, "half", "left_semi").select("place.doc_id", "place.line").distinct()
-    near = lines.select("doc_id", "line", "words", "hash").join(chosen, ["doc_id", "line"])
-    variants = near.select("hash", F.struct("doc_id", "line").alias("place"), F.explode(_variants(F.col("words"))).alias("variant"))
+    near = lines.join(chosen, ["doc_id", "line"]).select("hash", place.alias("place"), F.split("text", " ").alias("words"))
+    near = saved(near)
+    variants = near.select("hash", "place", F.explode(_variants(F.col("words"))).alias("variant"))
     first = variants.groupBy("variant").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = variants.join(first, "variant").where("first < place").groupBy("hash", "place").agg(F.min("first").alias("first"))
-    texts = near.select(F.struct("doc_id", "line").alias("at"), "words")
+    pairs = variants.join(first, "variant").where("first < place").select("hash", "place", "first").distinct()
     checked = (
-        pairs.join(texts.withColumnRenamed("at", "place").withColumnRenamed("words", "own"), "place")
-        .join(texts.withColumnRenamed("at", "first"), "first")
-        .where(one_edit_apart(F.col("own"), F.col("words")))
-        .select("hash", F.col("first").alias("near"))
+        pairs.join(near.select("place", F.col("words").alias("own")), "place")
+        .join(near.select(F.col("place").alias("first"), "words"), "first")
+        .where(one_edit_apart(F.col("own"), F.col("words")) & (F.size("words") >= min_words))
+        .groupBy("hash")
+        .agg(F.min("first").alias("near"))
     )
     earliest = distinct.join(checked, "hash", "left").select("hash", F.least("place", "near").alias("first"))
     return (
