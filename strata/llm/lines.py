@@ -7,13 +7,14 @@ which the other line may have a word more; lines that share a hash are near
 copies. All lines that share one are near copies of each other, which is why only
 the earliest of them has to be joined back.
 
-Most lines have no near copy at all. One edit leaves the first or the last half of
-a line alone, so only lines that share a half with another line emit variants.
+Most lines have no near copy at all. One edit leaves the first or the last few
+words of a line alone, so only lines that begin or end like another line emit
+variants.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.graphs import saved
@@ -21,38 +22,31 @@ from strata.llm.graphs import saved
 #: Shorter lines are only removed when they repeat exactly: one word is too much of them.
 MIN_WORDS = 10
 
-def _word_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+def _variants(lines: DataFrame) -> DataFrame:
+    """(hash, place, variant): a hash for each way to leave out one of the ``words``, and for each gap between them.
 
-
-def _halves(line: Column, n: Column) -> Column:
-    """Hashes of both halves, for partners at least as long and for partners one word shorter."""
-    keys = []
-    for least in (n, n - 1):
-        half = F.floor(least / 2).cast("int")
-        for side in (half, -half):
-            keys.append(F.xxhash64(least, F.signum(side), F.call_function("substring_index", line, F.lit(" "), side)))
-    return F.array(*keys)
-
-
-def _chain(words: Column) -> Column:
-    """Hashes of the first 0, 1, 2, ... words."""
-    start = F.array(F.lit(42).cast("long"))
-    return F.aggregate(words, start, lambda done, w: F.concat(done, F.array(F.xxhash64(F.element_at(done, -1), w))))
-
-
-def _variants(words: Column) -> Column:
-    """Hash of each way to leave out one word, and of each gap between words."""
-    chains = F.struct(_chain(words).alias("ahead"), F.reverse(_chain(F.reverse(words))).alias("after"))
-    # ahead[i] covers the words before place i, after[i] those from place i on.
-    n = F.size(words)
-
-    def keys(c: Column) -> Column:
-        out = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(i, c["ahead"][i], c["after"][i + 1]))
-        gaps = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(i, c["ahead"][i], c["after"][i]))
-        return F.concat(out, gaps)
-
-    return F.transform(F.array(chains), keys)[0]
+    Words before a place are hashed with their distance from the start, words
+    after it with that from the end, and combined by exclusive or, so one
+    running pass gives all places of a line.
+    """
+    n = F.size("words")
+    words = lines.select("hash", "place", n.alias("n"), F.posexplode("words").alias("i", "word"))
+    words = words.withColumns({"a": F.xxhash64("i", "word"), "z": F.xxhash64(F.col("n") - F.col("i"), "word")})
+    line = Window.partitionBy("place")
+    before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.coalesce(F.bit_xor("a").over(before), F.lit(0))
+    after = F.bit_xor("z").over(line).bitwiseXOR(F.coalesce(F.bit_xor("z").over(before), F.lit(0)))
+    known = words.select("hash", "place", "n", "i", "a", "z", ahead.alias("ahead"), after.alias("after"))
+    without = F.xxhash64("i", "ahead", F.col("after").bitwiseXOR(F.col("z")))
+    gap = F.xxhash64("i", "ahead", "after")
+    end = F.when(F.col("i") == F.col("n") - 1, F.xxhash64("n", F.col("ahead").bitwiseXOR(F.col("a")), F.lit(0).cast("long")))
+    variants = known.select("hash", "place", F.explode(F.array(without, gap, end)).alias("variant"))
+    return variants.where("variant IS NOT NULL")
+
+
+def _part(line: Column, words: int) -> Column:
+    """The first words of a line, or the last ones for a negative number; all if it has no more."""
+    return F.substring_index(line, " ", words)
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -83,38 +77,33 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     then place. A line goes if an earlier one is equal or, where both have
     ``min_words`` words or more, differs by one word. Lines are judged on the
     input, so near copies of a removed line go too. Blank lines stay. Returns
-    ``doc_id`` (null ids as the largest long), ``line``, and ``first_doc_id`` and
-    ``first_line`` of the earliest such line. Repeated rows don't repeat each other.
+    ``doc_id`` (null ids as the largest long) and ``line``. Repeated rows don't
+    repeat each other.
     """
     lines = split_lines(documents).withColumn("hash", F.xxhash64("text"))
-    place = F.struct("doc_id", "line")
-    counted = lines.withColumn("n", _word_count(F.col("text")))
-    halves = F.when(F.col("n") >= min_words, _halves(F.col("text"), F.col("n")))
-    least = F.min(F.struct(place.alias("place"), halves.alias("halves"))).alias("least")
-    distinct = saved(counted.groupBy("hash").agg(least).select("hash", "least.place", "least.halves"))
-
-    half = distinct.select("hash", "place", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
-    chosen = half.join(shared, "half", "left_semi").select("place.doc_id", "place.line").distinct()
-    near = lines.join(chosen, ["doc_id", "line"]).select("hash", place.alias("place"), F.split("text", " ").alias("words"))
-    near = saved(near)
-    variants = near.select("hash", "place", F.explode(_variants(F.col("words"))).alias("variant"))
+    # One number for (doc_id, line), so that minima fit in hash aggregates.
+    lines = lines.withColumn("place", F.expr("cast(doc_id AS decimal(19, 0)) * 4294967296 + line"))
+    long = F.col("text") != _part(F.col("text"), min_words - 1)
+    ends = {"ahead": min_words // 2, "after": -(min_words // 2)}
+    keys = [F.first(F.when(long, F.xxhash64(F.lit(c), _part(F.col("text"), n)))).alias(c) for c, n in ends.items()]
+    distinct = saved(lines.groupBy("hash").agg(F.min("place").alias("place"), *keys))
+
+    end = distinct.where("ahead IS NOT NULL").select("place", F.explode(F.array("ahead", "after")).alias("end"))
+    shared = end.groupBy("end").count().where("count > 1")
+    chosen = end.join(shared, "end", "left_semi").select("place").distinct()
+    near = saved(lines.join(chosen, "place").groupBy("place").agg(F.first("hash").alias("hash"), F.first(F.split("text", " ")).alias("words")))
+    variants = _variants(near)
     first = variants.groupBy("variant").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = variants.join(first, "variant").where("first < place").select("hash", "place", "first").distinct()
     checked = (
         pairs.join(near.select("place", F.col("words").alias("own")), "place")
         .join(near.select(F.col("place").alias("first"), "words"), "first")
-        .where(one_edit_apart(F.col("own"), F.col("words")) & (F.size("words") >= min_words))
+        .where(one_edit_apart(F.col("own"), F.col("words")))
         .groupBy("hash")
         .agg(F.min("first").alias("near"))
     )
     earliest = distinct.join(checked, "hash", "left").select("hash", F.least("place", "near").alias("first"))
-    return (
-        lines.select("doc_id", "line", "hash")
-        .join(earliest, "hash")
-        .where(F.col("first") < place)
-        .select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"))
-    )
+    return lines.select("doc_id", "line", "hash", "place").join(earliest, "hash").where("first < place").select("doc_id", "line")
 
 
 def line_counts(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
