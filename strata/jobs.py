@@ -14,6 +14,7 @@ the library functions underneath default to the run date instead.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import baskets, models, profiles, quality, refresh, reports, silver, sketches, verify
 from strata.plans.star import Star
 from strata.session import checkpoint_dir
-from strata.sources.feeds import read_feed, read_feeds
-from strata.sources.warehouse import Warehouse, default_root
+from strata.sources.feeds import feed_path, read_feeds
+from strata.sources.warehouse import Warehouse, default_root, is_folder
 from strata.streaming import sales as streams
 
 REPORTING_DATE = dt.date(2025, 1, 1)
-SALES_FILE = "crm_sales_info.parquet"
 
 
 def star_of(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = REPORTING_DATE) -> Star:
@@ -55,44 +55,62 @@ def validate_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def migrate_sales_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return silver.migrate_sales_dates(read_feed(spark, feeds_dir, "crm_sales_info"))
+    """The sales table with its three date columns as dates; unchanged if they are dates already."""
+    stored = spark.read.parquet(feed_path(feeds_dir, "crm_sales_info"))
+    return silver.migrate_sales_dates(stored) if silver.needs_date_migration(stored) else stored
 
 
 # -- Silver and Gold ------------------------------------------------------------
+def _load_silver(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """Overwrite one Silver table from its feed and return the stored table."""
+    store = Warehouse(spark, default_root(spark))
+    store.create_layers()
+    store.overwrite("silver", name, star_of(spark, feeds_dir).silver_table(name))
+    return store.read("silver", name)
+
+
+def _publish_gold(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """Publish both dimensions and the fact together, so that their keys agree, and return one of them."""
+    store = Warehouse(spark, default_root(spark))
+    store.create_layers()
+    refresh.publish_star(store, star_of(spark, feeds_dir))
+    return store.read("gold", name)
+
+
 def silver_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).customers
+    return _load_silver(spark, feeds_dir, "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).products
+    return _load_silver(spark, feeds_dir, "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).sales
+    return _load_silver(spark, feeds_dir, "crm_sales_info")
 
 
 def silver_demographics(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).demographics
+    return _load_silver(spark, feeds_dir, "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).locations
+    return _load_silver(spark, feeds_dir, "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).categories
+    return _load_silver(spark, feeds_dir, "erp_px_cat_g1v2")
 
 
 def dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).dim_customers
+    return _publish_gold(spark, feeds_dir, "dim_customers")
 
 
 def dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).dim_products
+    return _publish_gold(spark, feeds_dir, "dim_products")
 
 
 def fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return star_of(spark, feeds_dir).fact_sales
+    return _publish_gold(spark, feeds_dir, "fact_sales")
 
 
 # -- quality and verification -------------------------------------------------------
@@ -334,25 +352,36 @@ def customers_without_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 # -- streams -----------------------------------------------------------------------
+def _stream_of(spark: SparkSession, feeds_dir: str, name: str) -> tuple[str, str, str]:
+    """Source folder, file filter, and the folder that keeps a stream's table and progress.
+
+    The last depends only on the stream and its source, so the next call goes on where this one ends.
+    """
+    feed = feed_path(feeds_dir, "crm_sales_info")
+    source, files = streams.feed_source(feed, is_folder(spark, feed))
+    kept = hashlib.sha256(feed.encode()).hexdigest()[:12]
+    return source, files, f"{checkpoint_dir(spark).rstrip('/')}/strata-streams/{name}-{kept}"
+
+
 def stream_silver_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    run = run_folder(spark, "stream_silver_sales")
-    return streams.stream_silver_sales(spark, feeds_dir, f"{run}/table", f"{run}/checkpoint", SALES_FILE)
+    source, files, run = _stream_of(spark, feeds_dir, "stream_silver_sales")
+    return streams.stream_silver_sales(spark, source, f"{run}/table", f"{run}/checkpoint", files)
 
 
 def stream_fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     star = star_of(spark, feeds_dir)
-    run = run_folder(spark, "stream_fact_sales")
+    source, files, run = _stream_of(spark, feeds_dir, "stream_fact_sales")
     # Publish the dimensions once; every micro-batch then reads the stored rows.
     products = reports.materialised(star.dim_products)
     customers = reports.materialised(star.dim_customers)
     return streams.stream_fact_sales(
-        spark, feeds_dir, products, customers, f"{run}/table", f"{run}/checkpoint", SALES_FILE
+        spark, source, products, customers, f"{run}/table", f"{run}/checkpoint", files
     )
 
 
 def stream_daily_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    run = run_folder(spark, "stream_daily_revenue")
-    return streams.stream_daily_revenue(spark, feeds_dir, f"{run}/table", f"{run}/checkpoint", SALES_FILE)
+    source, files, run = _stream_of(spark, feeds_dir, "stream_daily_revenue")
+    return streams.stream_daily_revenue(spark, source, f"{run}/table", f"{run}/checkpoint", files)
 
 
 # -- approximate answers and models -------------------------------------------------
@@ -375,7 +404,7 @@ def kmeans_customer_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     star = star_of(spark, feeds_dir)
-    return models.monthly_sales_forecast(star.fact_sales, star.dim_products)
+    return models.monthly_sales_forecast(star.fact_sales, star.dim_products, as_of=REPORTING_DATE)
 
 
 def customer_churn_model(spark: SparkSession, feeds_dir: str) -> DataFrame:

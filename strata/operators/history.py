@@ -21,7 +21,7 @@ def derive_end_dates(
 ) -> DataFrame:
     """Add ``end``: the next version's start minus one day, NULL for the last.
 
-    Versions of one ``key`` are ordered by the columns ``order`` (the start
+    NULL keys count as one key. Versions of one ``key`` are ordered by the columns ``order`` (the start
     date first), ascending with NULLs last.
 
     Small inputs use one window over ``key``. Larger ones are cut into
@@ -49,7 +49,7 @@ def derive_end_dates(
         "_following", F.lead("_head").over(Window.partitionBy("_key").orderBy("_range"))
     ).select("_range", "_key", "_following")
     joined = local.join(
-        following, (local["_range"] == following["_range"]) & (local[key] == following["_key"]), "left"
+        following, (local["_range"] == following["_range"]) & local[key].eqNullSafe(following["_key"]), "left"
     )
     nxt = F.when(F.col("_last"), F.col("_following")).otherwise(F.col("_next"))
     return joined.select(*[local[c] for c in df.columns], F.date_sub(nxt, 1).alias(end))

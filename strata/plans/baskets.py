@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,42 +9,44 @@ from strata.plans.gold import with_star
 from strata.plans.reports import materialised
 
 
+# Lines of an order that one task pairs with each other at most.
+LINES_PER_PIECE = 500
+
+
 def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` baskets,
     with support, confidence both ways, and lift.
 
     A basket is the set of distinct product keys of one order number. Items
     in fewer than ``min_orders`` baskets cannot be part of a frequent pair,
-    so they are dropped before the baskets are built. Frequent pairs are
-    then mined with Spark's parallel FP-growth, which partitions the work by
-    item instead of enumerating every pair inside every basket.
+    so they are dropped first. The rest is joined with itself by order, and
+    pairs are counted before the shuffle. An order with very many lines is cut
+    into pieces, each of which meets all lines of the order in another task.
     """
     lines = sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()).select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product")
     )
-    baskets_items = lines.distinct()
-    n_baskets = baskets_items.select("order_number").distinct().count()
-    # One row per product, written once and read by the pruning and the ratios.
-    item_counts = materialised(baskets_items.groupBy("product").agg(F.count(F.lit(1)).alias("n_item")))
+    basket_items = materialised(lines.distinct())
+    n_baskets = basket_items.select("order_number").distinct().count()
+    item_counts = basket_items.groupBy("product").agg(F.count(F.lit(1)).alias("n_item"))
     frequent = item_counts.filter(F.col("n_item") >= min_orders)
-    kept = baskets_items.join(frequent.select("product"), "product", "left_semi")
-    baskets = kept.groupBy("order_number").agg(F.collect_set("product").alias("items")).filter(F.size("items") >= 2)
-    spark = sales.sparkSession
-    schema = "product_a string, product_b string, orders_together long, support double, " \
-        "confidence_ab double, confidence_ba double, lift double"
-    if n_baskets == 0:
-        return spark.createDataFrame([], schema)
-    mined = baskets.count()
-    if mined == 0:
-        return spark.createDataFrame([], schema)
-    # FP-growth keeps itemsets in at least ceil(min_support * mined) baskets;
-    # this choice makes that bound exactly min_orders.
-    min_support = min(1.0, max(min_orders - 0.5, 0.0) / mined)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
-        F.array_min("items").alias("product_a"),
-        F.array_max("items").alias("product_b"),
-        F.col("freq").cast("bigint").alias("orders_together"),
+    kept = basket_items.join(frequent.select("product"), "product", "left_semi")
+    sizes = kept.groupBy("order_number").agg(F.ceil(F.count(F.lit(1)) / LINES_PER_PIECE).cast("int").alias("pieces"))
+    kept = materialised(kept.join(sizes, "order_number"))
+    left = kept.select(
+        "order_number", F.pmod(F.hash("product"), "pieces").alias("piece"), F.col("product").alias("product_a")
+    )
+    right = kept.select(
+        "order_number",
+        F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
+        F.col("product").alias("product_b"),
+    )
+    pairs = (
+        left.join(right, ["order_number", "piece"])
+        .filter("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+        .filter(F.col("orders_together") >= min_orders)
     )
     na = item_counts.select(F.col("product").alias("product_a"), F.col("n_item").alias("n_a"))
     nb = item_counts.select(F.col("product").alias("product_b"), F.col("n_item").alias("n_b"))

@@ -183,14 +183,12 @@ CHECKS: list[Check] = [
 CHECKS_BY_NAME = {c.name: c for c in CHECKS}
 
 
-def layer_tables(star: Star) -> dict[str, DataFrame]:
-    """The tables the checks read, by qualified layer name."""
-    tables = {f"bronze.{name}": df for name, df in star.raw.items()}
-    tables.update({f"silver.{name}": df for name, df in star.silver_tables().items()})
-    tables.update(
-        {"gold.dim_customers": star.dim_customers, "gold.dim_products": star.dim_products, "gold.fact_sales": star.fact_sales}
-    )
-    return tables
+def layer_table(star: Star, table: str) -> DataFrame:
+    """The table of a qualified layer name; builds nothing that it doesn't depend on."""
+    layer, name = table.split(".")
+    if layer == "bronze":
+        return star.raw[name]
+    return star.silver_table(name) if layer == "silver" else getattr(star, name)
 
 
 def identity_errors(df: DataFrame, key: str) -> DataFrame:
@@ -222,7 +220,6 @@ def _fact_checks_frame(star: Star, names: list[str]) -> DataFrame:
 
 def _check_frames(star: Star, checks: list[Check]) -> list[DataFrame]:
     """One DataFrame of (check_name, count_value) rows per table pass."""
-    tables = layer_tables(star)
     frames: list[DataFrame] = []
     simple: dict[str, list[Check]] = {}
     fact_names = [c.name for c in checks if c.name in FACT_CHECKS]
@@ -234,7 +231,7 @@ def _check_frames(star: Star, checks: list[Check]) -> list[DataFrame]:
             simple.setdefault(chk.table, []).append(chk)
         elif chk.identity_key is not None:
             frames.append(
-                identity_errors(tables[chk.table], chk.identity_key).select(
+                identity_errors(layer_table(star, chk.table), chk.identity_key).select(
                     F.lit(chk.name).alias("check_name"), F.col("v").alias("count_value")
                 )
             )
@@ -247,7 +244,7 @@ def _check_frames(star: Star, checks: list[Check]) -> list[DataFrame]:
             (F.count(F.lit(1)) if c.kind == ROW_COUNT else F.count_if(c.condition())).cast("bigint").alias(c.name)
             for c in group
         ]
-        one = tables[table].agg(*aggs)
+        one = layer_table(star, table).agg(*aggs)
         frames.append(one.unpivot([], [c.name for c in group], "check_name", "count_value"))
     return frames
 

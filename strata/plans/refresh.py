@@ -54,7 +54,11 @@ def silver_star(store: Warehouse, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 def publish_gold(store: Warehouse, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> dict[str, int]:
     """Publish both dimensions, then the fact from the stored dimensions, so
     the fact's surrogate keys always agree with the published ones."""
-    star = silver_star(store, rows_per_bucket)
+    return publish_star(store, silver_star(store, rows_per_bucket))
+
+
+def publish_star(store: Warehouse, star: Star) -> dict[str, int]:
+    """Publish the dimensions and the fact of a star together."""
     dims = {"dim_customers": star.dim_customers, "dim_products": star.dim_products}
     written = store.write_all("gold", dims)
     # The fact reads the new dimension versions before any of them is visible.

@@ -12,6 +12,17 @@ from strata.operators.keys import DEFAULT_ROWS_PER_BUCKET
 from strata.plans import gold, silver
 
 
+# Attribute that holds the Silver table of each feed.
+SILVER_ATTRIBUTES = {
+    "crm_cust_info": "customers",
+    "crm_prd_info": "products",
+    "crm_sales_info": "sales",
+    "erp_cust_az12": "demographics",
+    "erp_loc_a101": "locations",
+    "erp_px_cat_g1v2": "categories",
+}
+
+
 @dataclass
 class Star:
     """Silver tables and the Gold star over one set of raw feeds.
@@ -71,15 +82,11 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.sales, self.dim_products, self.dim_customers)
 
+    def silver_table(self, name: str) -> DataFrame:
+        return getattr(self, SILVER_ATTRIBUTES[name])
+
     def silver_tables(self) -> dict[str, DataFrame]:
-        return {
-            "crm_cust_info": self.customers,
-            "crm_prd_info": self.products,
-            "crm_sales_info": self.sales,
-            "erp_cust_az12": self.demographics,
-            "erp_loc_a101": self.locations,
-            "erp_px_cat_g1v2": self.categories,
-        }
+        return {name: self.silver_table(name) for name in SILVER_ATTRIBUTES}
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Publish every Silver and Gold table of this star as a temporary

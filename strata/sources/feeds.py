@@ -102,8 +102,8 @@ def feed_path(feeds_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_feed(spark: SparkSession, feeds_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw feed with its declared schema.
 
-    Parquet feeds are read with the declared schema, so a column of another
-    type fails the read. CSV feeds skip the header, bind by position, keep
+    Parquet feeds bind by position whatever their columns are called; another
+    number of columns, or a column of another type, fails the read. CSV feeds skip the header, bind by position, keep
     spaces and fail on a malformed row; an unquoted empty field is NULL and a
     quoted empty field is the empty string. ``multiLine`` stays off so large
     files split across tasks.
@@ -111,7 +111,7 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, fmt: str = "parque
     spec = FEEDS[name]
     path = feed_path(feeds_dir, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(spec.schema).parquet(path)
+        return bind_by_position(spark.read.parquet(path), spec)
     if fmt == "csv":
         return (
             spark.read.schema(spec.schema)
@@ -127,6 +127,17 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported feed format: {fmt}")
 
 
+def bind_by_position(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The declared columns, taken from ``df`` in order; an int may stand for a bigint."""
+    found, wanted = ([f.dataType.simpleString() for f in s.fields] for s in (df.schema, spec.schema))
+    fits = len(found) == len(wanted) and all(a == b or (a, b) == ("int", "bigint") for a, b in zip(found, wanted))
+    if not fits:
+        raise ValueError(f"{spec.name} needs columns of types {wanted}, but has {found}")
+    return df.select(
+        *[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, spec.schema.fields)]
+    )
+
+
 def read_feeds(spark: SparkSession, feeds_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read all six feeds; returns a name -> DataFrame mapping."""
     return {name: read_feed(spark, feeds_dir, name, fmt) for name in FEEDS}

@@ -21,6 +21,10 @@ from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Marks a version that became a table's contents. A finished write alone does
+# not: another table of the same load may have failed.
+COMMITTED = "_COMMITTED"
+
 
 @dataclass
 class WriteResult:
@@ -41,6 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def default_root(spark: SparkSession) -> str:
     """The store's default root: a folder inside the session's warehouse dir."""
     base = spark.conf.get("spark.sql.warehouse.dir")
@@ -70,7 +80,7 @@ class Warehouse:
         return f"{self._folder(layer, name)}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
     def _committed_versions(self, layer: str, name: str) -> list[str]:
-        """Version folders holding a completed write (a _SUCCESS marker)."""
+        """Version folders that a table has been switched to."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self._folder(layer, name))
@@ -81,7 +91,7 @@ class Warehouse:
         for status in fs.listStatus(path):
             p = status.getPath()
             if status.isDirectory() and p.getName().startswith("v") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+                jvm.org.apache.hadoop.fs.Path(p, COMMITTED)
             ):
                 found.append(p.toString())
         return sorted(found)
@@ -139,7 +149,7 @@ class Warehouse:
         return target, int(obs.get["rows"])
 
     def commit_version(self, layer: str, name: str, target: str, schema: T.StructType) -> None:
-        """Point the catalog entry at a written version."""
+        """Point the catalog entry at a written version, and mark it for later sessions."""
         current = self.spark.table(self.table(layer, name)).schema
         if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in schema.fields]:
             # A changed layout (such as a type migration) re-registers the table.
@@ -150,6 +160,9 @@ class Warehouse:
         else:
             self.spark.sql(f"ALTER TABLE {self.table(layer, name)} SET LOCATION '{target}'")
         self.spark.catalog.refreshTable(self.table(layer, name))
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(target, COMMITTED)
+        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
 
     def overwrite(self, layer: str, name: str, df: DataFrame, record: bool = True) -> int:
         """Replace one table's contents with ``df``; returns the rows written.

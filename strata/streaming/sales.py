@@ -1,7 +1,7 @@
 """Streaming loads of sales lines into Silver, the fact, and daily totals.
 
 Sources are folders of Parquet files read with the declared feed schema;
-each micro-batch takes up to ``max_files_per_trigger`` new files. Sinks keep
+each micro-batch takes up to ``max_files`` new files. Sinks keep
 a checkpoint, so a stopped query resumes where it left off: the file sink
 commits each batch once through its metadata log, and the daily totals are
 written per batch id, which makes a replayed batch overwrite itself.
@@ -20,13 +20,23 @@ from strata.sources.feeds import CRM_SALES_INFO
 from strata.sources.warehouse import path_exists
 
 
+# New files that one micro-batch takes at most.
+MAX_FILES = 1000
+
+
+def feed_source(feed: str, is_folder: bool) -> tuple[str, str]:
+    """Folder and file filter under which a stream finds a feed stored as one file or as a folder of part files."""
+    folder, _, name = feed.rpartition("/")
+    return (feed, "*.parquet") if is_folder else (folder, name)
+
+
 def sales_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files: int = MAX_FILES
 ) -> DataFrame:
     """Raw sales lines as an unbounded stream from ``source_dir``."""
     return (
         spark.readStream.schema(CRM_SALES_INFO.schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files)
         .option("pathGlobFilter", file_glob)
         .parquet(source_dir)
     )
@@ -53,9 +63,10 @@ def start_silver_sales(
     checkpoint: str,
     file_glob: str = "*.parquet",
     trigger_interval: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Start cleaning streamed lines into a Parquet Silver sales table."""
-    cleaned = silver.silver_sales(sales_stream(spark, source_dir, file_glob))
+    cleaned = silver.silver_sales(sales_stream(spark, source_dir, file_glob, max_files))
     writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink_dir)
     return _start(writer.outputMode("append"), trigger_interval)
 
@@ -79,6 +90,7 @@ def start_fact_sales(
     checkpoint: str,
     file_glob: str = "*.parquet",
     trigger_interval: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Start appending fact rows for streamed lines, looking up surrogate keys
     in the published dimensions (stream-static left joins; fan-out kept).
@@ -86,7 +98,7 @@ def start_fact_sales(
     The static side of a stream-static join is read again for every
     micro-batch, so pass stored dimension tables, not lazily built ones.
     """
-    cleaned = silver.silver_sales(sales_stream(spark, source_dir, file_glob))
+    cleaned = silver.silver_sales(sales_stream(spark, source_dir, file_glob, max_files))
     fact = gold.fact_sales(cleaned, dim_products, dim_customers)
     writer = fact.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink_dir)
     return _start(writer.outputMode("append"), trigger_interval)
@@ -126,6 +138,7 @@ def start_daily_revenue(
     checkpoint: str,
     file_glob: str = "*.parquet",
     trigger_interval: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Start maintaining per-day totals from streamed lines.
 
@@ -134,7 +147,7 @@ def start_daily_revenue(
     days it changed; they are written under their batch id, and the current
     table is the latest emitted row per day.
     """
-    totals = daily_totals(silver.silver_sales(sales_stream(spark, source_dir, file_glob)))
+    totals = daily_totals(silver.silver_sales(sales_stream(spark, source_dir, file_glob, max_files)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_dir}/updates/batch={batch_id}")
