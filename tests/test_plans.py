@@ -35,7 +35,7 @@ def test_no_python_and_no_cartesian_product(spark, name):
 
 
 def test_latest_row_limits_groups_before_shuffle(spark):
-    plan = plan_of(jobs.silver_customers(spark, data_dir("sf0.001")))
+    plan = plan_of(jobs.star_of(spark, data_dir("sf0.001")).customers)
     assert plan.count("WindowGroupLimit") == 2
 
 
