@@ -7,9 +7,8 @@ which the other line may have a word more; lines that share a hash are near
 copies. All lines that share one are near copies of each other, which is why only
 the earliest of them has to be joined back.
 
-Most lines have no near copy at all. One edit leaves the first or the last few
-words of a line alone, so only lines that begin or end like another line emit
-variants.
+Most lines have no near copy at all. One edit leaves the first or the last half of
+a line alone, so only lines that share such a half with another line emit variants.
 """
 
 from __future__ import annotations
@@ -18,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.graphs import saved
+from strata.operators.joins import broadcast_if_small
 
 #: Shorter lines are only removed when they repeat exactly: one word is too much of them.
 MIN_WORDS = 10
 
+
 def _variants(lines: DataFrame) -> DataFrame:
     """(hash, place, variant): a hash for each way to leave out one of the ``words``, and for each gap between them.
 
@@ -44,9 +45,26 @@ def _variants(lines: DataFrame) -> DataFrame:
     return variants.where("variant IS NOT NULL")
 
 
-def _part(line: Column, words: int) -> Column:
-    """The first words of a line, or the last ones for a negative number; all if it has no more."""
-    return F.substring_index(line, " ", words)
+def _halves(line: Column, min_words: int) -> dict[str, Column]:
+    """Hashes of the first and last half of a line of ``min_words`` words or more, else nulls.
+
+    Halves are rounded down to few lengths. Where a line one word shorter has
+    shorter halves, the line gets those too, so that the two can meet.
+    """
+    step = max(1, (min_words - 2) // 2)
+    n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+    def half(words: Column) -> Column:
+        return (F.floor((words - 1) / (2 * step)) * step).cast("int")
+
+    own, shorter = half(n), half(n - 1)
+    also = (n >= min_words) & (own != shorter)
+    return {
+        "ahead": F.when(n >= min_words, F.xxhash64(F.lit(0), F.call_function("substring_index", line, F.lit(" "), own))),
+        "after": F.when(n >= min_words, F.xxhash64(F.lit(1), F.call_function("substring_index", line, F.lit(" "), -own))),
+        "shorter_ahead": F.when(also, F.xxhash64(F.lit(0), F.call_function("substring_index", line, F.lit(" "), shorter))),
+        "shorter_after": F.when(also, F.xxhash64(F.lit(1), F.call_function("substring_index", line, F.lit(" "), -shorter))),
+    }
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -83,15 +101,15 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     lines = split_lines(documents).withColumn("hash", F.xxhash64("text"))
     # One number for (doc_id, line), so that minima fit in hash aggregates.
     lines = lines.withColumn("place", F.expr("cast(doc_id AS decimal(19, 0)) * 4294967296 + line"))
-    long = F.col("text") != _part(F.col("text"), min_words - 1)
-    ends = {"ahead": min_words // 2, "after": -(min_words // 2)}
-    keys = [F.first(F.when(long, F.xxhash64(F.lit(c), _part(F.col("text"), n)))).alias(c) for c, n in ends.items()]
+    halves = _halves(F.col("text"), min_words)
+    keys = [F.first(half).alias(name) for name, half in halves.items()]
     distinct = saved(lines.groupBy("hash").agg(F.min("place").alias("place"), *keys))
 
-    end = distinct.where("ahead IS NOT NULL").select("place", F.explode(F.array("ahead", "after")).alias("end"))
-    shared = end.groupBy("end").count().where("count > 1")
-    chosen = end.join(shared, "end", "left_semi").select("place").distinct()
-    near = saved(lines.join(chosen, "place").groupBy("place").agg(F.first("hash").alias("hash"), F.first(F.split("text", " ")).alias("words")))
+    half = distinct.select("place", F.explode(F.array(*halves)).alias("half")).where("half IS NOT NULL")
+    shared = half.groupBy("half").count().where("count > 1")
+    chosen = saved(half.join(shared, "half", "left_semi").select("place").distinct())
+    near = lines.join(broadcast_if_small(chosen), "place").groupBy("place")
+    near = saved(near.agg(F.first("hash").alias("hash"), F.first(F.split("text", " ")).alias("words")))
     variants = _variants(near)
     first = variants.groupBy("variant").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = variants.join(first, "variant").where("first < place").select("hash", "place", "first").distinct()
