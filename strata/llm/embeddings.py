@@ -94,7 +94,9 @@ def link_similar(
     """
     finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
     usable = F.expr(f"coalesce(label IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0), false)")
-    rows = vectors.select("vec_id", "label", F.when(usable, F.col("embedding").cast("array<double>")).alias("embedding"))
+    # Floats travel as floats, at half the size; cosines are taken in double precision all the same.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select("vec_id", "label", F.when(usable, F.col("embedding").cast(kind)).alias("embedding"))
     points = (
         rows.where("embedding IS NOT NULL")
         .groupBy("label", "embedding")
