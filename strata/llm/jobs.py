@@ -84,7 +84,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix(sized, F.col("size")).select("doc_id", "mix.*")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     first = F.try_element_at("times", F.lit(1)).alias("first_due")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, first).orderBy(F.col("first_due").asc_nulls_last())
+    return mixed.select("doc_id", "size", "source_size", "target", taken, first).orderBy(F.col("first_due").asc_nulls_last(), "doc_id")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def training_order(mixed: DataFrame, into: str = "mix") -> DataFrame:
     """The documents of a mix in the order in which training sees them, one row per copy, without the column ``into``."""
     columns = [F.col(f"`{c}`") for c in mixed.columns if c != into]
     due = mixed.select(F.struct(*columns).alias("row"), F.explode(f"{into}.times").alias("time"))
-    return due.orderBy("time").select("row.*")
+    return due.orderBy("time", "row.doc_id").select("row.*")
 
 
 def words(text: Column) -> Column:
