@@ -1,18 +1,18 @@
 """Cut a corpus into shards of nearly equal bytes, by sampled splitters.
 
-Documents are ordered by a hash of their text, so that equal texts lie side by
-side. A sample in which each document's chance grows with its size gives
-quantiles of that order, which cut the corpus into ranges. A range that turns out
-too full, such as one with very many copies of one text, is divided further by
-a hash of the id. Then every document's place in the whole order is known from
-the sums of the ranges before its own, and the place decides its shard.
+Documents are ordered by a key, such as a hash of their text or their place in
+training, and where keys are equal by a hash of the whole row. A sample in which
+each document's chance grows with its size gives quantiles of that order, which
+cut the corpus into ranges. As they are quantiles of key and hash, a key with very
+many rows gets ranges of its own, and the rows around it keep their order. Then
+every document's place in the whole order is known from the sums of the ranges
+before its own, and the place decides its shard.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.operators.keys import bucket_of
 
@@ -26,15 +26,23 @@ def _fraction(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
 
 
-def splitters(rows: DataFrame, total: int, ranges: int, samples_per_range: int = SAMPLES_PER_RANGE) -> list[int]:
-    """Keys that cut ``rows`` (key, tie, size) into about ``ranges`` ranges of equal size.
+def splitters(rows: DataFrame, total: int, ranges: int, samples_per_range: int = SAMPLES_PER_RANGE) -> list[Row]:
+    """Places that cut ``rows`` (at, size) into about ``ranges`` ranges of equal size.
 
-    Collects about ``ranges`` * ``samples_per_range`` keys.
+    Collects about ``ranges`` * ``samples_per_range`` places.
     """
-    chance = F.col("size") * (ranges * samples_per_range / max(1, total))
-    drawn = rows.where(_fraction(F.xxhash64("key", "tie", F.lit("sample"))) < chance).select("key").collect()
-    keys = sorted(r["key"] for r in drawn)
-    return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
+    unit = max(1, total) / (ranges * samples_per_range)
+    drawn = rows.where(_fraction(F.xxhash64("at", F.lit("sample"))) < F.col("size") / unit)
+    # A drawn row stands for one unit, or for itself if it is larger.
+    weighed = F.struct("at", F.greatest(F.col("size").cast("double"), F.lit(unit)).alias("weight"))
+    points = drawn.agg(F.sort_array(F.collect_list(weighed))).first()[0]
+    share, done, cuts = sum(p["weight"] for p in points) / ranges, 0.0, []
+    for point in points:
+        upto = done + point["weight"]
+        if upto // share > done // share and (not cuts or cuts[-1] != point["at"]):
+            cuts.append(point["at"])
+        done = upto
+    return cuts
 
 
 def shard(
@@ -47,44 +55,39 @@ def shard(
 ) -> DataFrame:
     """Add each document's shard and slot, as a struct column ``into``.
 
-    ``size`` is what the shards share equally (at least 1 per row) and ``key`` a
-    long hash; equal keys stay together unless a shard's edge cuts them. The
-    struct holds ``size``, ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ...
-    within the shard, without gaps). A shard misses an equal part of the sum by
-    the size of one document at most. A column named ``into`` is replaced.
+    ``size`` is what the shards share equally (at least 1 per row). Shards and
+    slots follow the order of ``key``, nulls first, so equal keys stay together
+    unless a shard's edge cuts them. The struct holds ``size``, ``shard`` (0 to
+    shards - 1) and ``slot`` (0, 1, ... within the shard, without gaps). A shard
+    misses an equal part of the sum by the size of one document at most. A column
+    named ``into`` is replaced.
 
-    The ranges hold ``range_bytes`` at most, apart from rows equal in every
-    column. Only samples and the splitters pass through the driver.
+    The ranges hold a quarter of ``range_bytes`` on average, and hardly ever more
+    than all of it, apart from larger documents and rows equal in every column.
+    Only samples and the splitters pass through the driver.
     """
     columns = [F.col(f"`{c}`") for c in documents.columns if c != into]
-    rows = documents.select(
-        F.struct(*columns).alias("row"), size.cast("long").alias("size"), key.alias("key"), F.xxhash64(*columns).alias("tie")
-    )
+    at = F.struct(key.alias("key"), F.xxhash64(*columns).alias("tie"))
+    rows = documents.select(F.struct(*columns).alias("row"), size.cast("long").alias("size"), at.alias("at"))
     total = rows.agg(F.sum("size")).first()[0] or 0
     ranges = max(4 * shards, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * total // range_bytes)
-    most = max(1, 2 * total // ranges)
     bounds = splitters(rows, total, ranges)
-    ranged = rows.withColumn("range", bucket_of(F.col("key"), bounds, T.LongType()))
-    # One row per range.
-    pieces = ranged.groupBy("range").agg(F.ceil(F.sum("size") / most).alias("pieces"))
-    piece = F.floor(_fraction(F.col("tie")) * F.col("pieces"))
-    cells = ranged.join(F.broadcast(pieces), "range").withColumn("piece", piece).drop("pieces")
+    ranged = rows.withColumn("range", bucket_of(F.col("at"), bounds, rows.schema["at"].dataType))
 
-    # One row per piece of a range: at most 1.5 times as many as ranges, and one each.
-    before = Window.partitionBy(F.lit(0)).orderBy("range", "piece").rowsBetween(Window.unboundedPreceding, -1)
-    sums = cells.groupBy("range", "piece").agg(F.sum("size").alias("sum"), F.count("*").alias("rows"))
+    # One row per range.
+    before = Window.partitionBy(F.lit(0)).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("range").agg(F.sum("size").alias("sum"), F.count("*").alias("rows"))
     starts = sums.select(
         "range",
-        "piece",
         F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("size_before"),
         F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
     )
-    within = Window.partitionBy("range", "piece").orderBy("key", "tie", "size")
+    within = Window.partitionBy("range").orderBy("at", "size")
     upto = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (
-        cells.withColumn("upto", upto)
+        ranged.withColumn("upto", upto)
         .withColumn("number", F.row_number().over(within))
-        .join(F.broadcast(starts), ["range", "piece"])
+        .join(F.broadcast(starts), "range")
         .withColumn("number", F.col("rows_before") + F.col("number") - 1)
     )
     middle = F.col("size_before") + F.col("upto") - F.col("size") / 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,13 @@ def test_shards_share_the_bytes(spark, copies):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     largest = max(r["size"] for r in found)
     assert all(abs(size[s] - sum(size.values()) / 5) <= largest for s in range(5))
+
+
+def test_equal_keys_stay_together_beside_a_very_common_one(spark):
+    texts = ["a common text"] * 400 + [f"text {i % 150}" for i in range(600)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    text = F.col("text")
+    placed = sharding.shard(df, sharding.stored_bytes(text), sharding.text_key(text), shards=5)
+    found = [r.text for r in placed.orderBy("place.shard", "place.slot").collect()]
+    assert len(found) == len(texts)
+    assert len(list(groupby(found))) == len(set(texts))
