@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from strata.llm import decontaminate, jobs, mixing, sharding, simhash
 from strata.session import checkpoint_dir
 
+#: When training sees a document; kept from the source mix until shards are cut.
+DUE = "training_time"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose expected toxicity grade is low."""
@@ -36,13 +39,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents until sources have their target weights, in training order."""
-    return mixing.training_order(mixing.mix(docs, mixing.words(F.col("text"))))
+    return mixing.training_order(mixing.mix(docs, mixing.words(F.col("text"))), due=DUE)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each document's shard and its slot in it."""
-    placed = sharding.shard(docs, sharding.stored_bytes(F.col("text")), sharding.text_key(F.col("text")))
-    return placed.withColumns({"shard": F.col("place.shard"), "slot": F.col("place.slot")}).drop("place")
+    """Add each document's shard and its slot in it; shards and slots follow the training order."""
+    placed = sharding.shard(docs, sharding.stored_bytes(F.col("text")), F.struct(DUE, "doc_id"))
+    return placed.withColumns({"shard": F.col("place.shard"), "slot": F.col("place.slot")}).drop("place", DUE)
 
 
 STAGES = [

@@ -128,11 +128,15 @@ def mix(
     return taken.select("row.*", found.alias(into))
 
 
-def training_order(mixed: DataFrame, into: str = "mix") -> DataFrame:
-    """The documents of a mix in the order in which training sees them, one row per copy, without the column ``into``."""
-    columns = [F.col(f"`{c}`") for c in mixed.columns if c != into]
-    due = mixed.select(F.struct(*columns).alias("row"), F.explode(f"{into}.times").alias("time"))
-    return due.orderBy("time", "row.doc_id").select("row.*")
+def training_order(mixed: DataFrame, into: str = "mix", due: str | None = None) -> DataFrame:
+    """The documents of a mix in the order in which training sees them, one row per copy, without the column ``into``.
+
+    Copies due at the same time are in order of doc_id. With ``due``, a column of
+    that name (replaced if there is one) says when each copy is due.
+    """
+    columns = [F.col(f"`{c}`") for c in mixed.columns if c not in (into, due)]
+    timed = mixed.select(F.struct(*columns).alias("row"), F.explode(f"{into}.times").alias("time"))
+    return timed.orderBy("time", "row.doc_id").select("row.*", *([F.col("time").alias(due)] if due else []))
 
 
 def words(text: Column) -> Column:

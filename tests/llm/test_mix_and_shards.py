@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import mixing, sharding
 from tests.llm.corpus import SCHEMA, rows
 
@@ -106,3 +107,13 @@ def test_equal_keys_stay_together_beside_a_very_common_one(spark):
     found = [r.text for r in placed.orderBy("place.shard", "place.slot").collect()]
     assert len(found) == len(texts)
     assert len(list(groupby(found))) == len(set(texts))
+
+
+def test_shards_follow_the_training_order(spark):
+    df = spark.createDataFrame(rows(300, seed=4), SCHEMA)
+    mixed = corpus_pipeline.mix_sources(spark, df, "")
+    placed = corpus_pipeline.cut_shards(spark, mixed, "")
+    assert placed.columns == [*df.columns, "shard", "slot"]
+    due = mixing.mix(df, mixing.words(F.col("text"))).select("doc_id", "text", F.explode("mix.times").alias("time"))
+    wanted = [(r.doc_id, r.text) for r in due.orderBy("time", "doc_id").collect()]
+    assert [(r.doc_id, r.text) for r in placed.orderBy("shard", "slot").collect()] == wanted
