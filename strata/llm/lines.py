@@ -33,7 +33,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     n = F.size("words")
     words = lines.select("hash", "place", n.alias("n"), F.posexplode("words").alias("i", "word"))
     words = words.withColumns({"a": F.xxhash64("i", "word"), "z": F.xxhash64(F.col("n") - F.col("i"), "word")})
-    line = Window.partitionBy("place")
+    line = Window.partitionBy("hash")
     before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     ahead = F.coalesce(F.bit_xor("a").over(before), F.lit(0))
     after = F.bit_xor("z").over(line).bitwiseXOR(F.coalesce(F.bit_xor("z").over(before), F.lit(0)))
@@ -105,17 +105,20 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     keys = [F.first(half).alias(name) for name, half in halves.items()]
     distinct = saved(lines.groupBy("hash").agg(F.min("place").alias("place"), *keys))
 
-    half = distinct.select("place", F.explode(F.array(*halves)).alias("half")).where("half IS NOT NULL")
+    half = distinct.select("hash", "place", F.explode(F.array(*halves)).alias("half")).where("half IS NOT NULL")
     shared = half.groupBy("half").count().where("count > 1")
-    chosen = saved(half.join(shared, "half", "left_semi").select("place").distinct())
-    near = lines.join(broadcast_if_small(chosen), "place").groupBy("place")
-    near = saved(near.agg(F.first("hash").alias("hash"), F.first(F.split("text", " ")).alias("words")))
+    chosen = saved(half.join(shared, "half", "left_semi").select("hash", "place").distinct())
+    # Documents that share a doc_id have different lines at one place, so lines go by their hash.
+    near = lines.join(broadcast_if_small(chosen), ["hash", "place"]).groupBy("hash")
+    near = saved(near.agg(F.min("place").alias("place"), F.first(F.split("text", " ")).alias("words")))
     variants = _variants(near)
-    first = variants.groupBy("variant").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = variants.join(first, "variant").where("first < place").select("hash", "place", "first").distinct()
+    first = variants.groupBy("variant").agg(
+        F.min("place").alias("first"), F.min_by("hash", "place").alias("first_hash"), F.count("*").alias("n")
+    )
+    pairs = variants.join(first.where("n > 1"), "variant").where("first < place").select("hash", "first", "first_hash").distinct()
     checked = (
-        pairs.join(near.select("place", F.col("words").alias("own")), "place")
-        .join(near.select(F.col("place").alias("first"), "words"), "first")
+        pairs.join(near.select("hash", F.col("words").alias("own")), "hash")
+        .join(near.select(F.col("hash").alias("first_hash"), "words"), "first_hash")
         .where(one_edit_apart(F.col("own"), F.col("words")))
         .groupBy("hash")
         .agg(F.min("first").alias("near"))

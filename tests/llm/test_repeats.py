@@ -134,3 +134,11 @@ def test_lines_near_an_earlier_one_go(spark):
     df = spark.createDataFrame([(*r, "z") for r in data], "doc_id long, text string, line string")
     got = lines.line_counts(df).collect()
     assert Counter((r.doc_id, r.n_lines, tuple(r.removed)) for r in got) == want
+
+
+@pytest.mark.parametrize("shared", [9, None])
+def test_lines_of_documents_that_share_an_id_are_all_checked(spark, shared):
+    texts = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(6)]
+    near = [t.replace("x7", "changed") for t in texts]
+    df = spark.createDataFrame([*enumerate(texts), *((shared, t) for t in near)], "doc_id long, text string")
+    assert [tuple(r) for r in lines.repeated_lines(df).collect()] == [(shared or LAST, 0)] * len(near)
