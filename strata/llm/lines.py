@@ -20,7 +20,7 @@ from strata.llm.graphs import saved
 from strata.operators.joins import broadcast_if_small
 
 #: Shorter lines are only removed when they repeat exactly: one word is too much of them.
-MIN_WORDS = 10
+MIN_WORDS = 5
 
 
 def _variants(lines: DataFrame) -> DataFrame:

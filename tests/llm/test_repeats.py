@@ -117,6 +117,8 @@ def test_lines_near_an_earlier_one_go(spark):
         None,
         "",
         " ".join(base[:9]) + "\n" + " ".join(base[:10]) + "\n" + " ".join(base[1:10]),
+        "five words in a line\nfour words a line",
+        "five words on a line\nfour words the line\nfive words in a longer line",
     ]
     data = [(i, t) for i, t in enumerate(texts)] + [(None, texts[0]), (3, texts[3])]
     placed = [(key(d), n, x.strip().split(" ")) for d, t in data for n, x in enumerate((t or "").split("\n"))]
@@ -126,7 +128,7 @@ def test_lines_near_an_earlier_one_go(spark):
         for n, line in enumerate((text or "").split("\n")):
             words = line.strip().split(" ")
             for d, m, other in placed:
-                long = len(words) >= 10 and len(other) >= 10
+                long = len(words) >= 5 and len(other) >= 5
                 if line.strip() and (d, m) < (key(doc_id), n) and (words == other or long and near(words, other)):
                     gone.append(n)
                     break
