@@ -1,12 +1,12 @@
-"""Near-duplicate embeddings by counting collisions on sorted projections.
+"""Near-duplicate embeddings by collisions on sorted projections.
 
 Every vector is projected on many random directions. On each, a window holds
 the vectors beyond a cut, in sorted order; two vectors collide there if both lie
 in it, near each other. Close vectors collide on far more directions than
 others do. The number of directions is set so that a pair at the wanted
-similarity reaches the needed count of collisions with a given probability;
-closer pairs do so almost surely. Only pairs that reach it and pass the exact
-cosine are linked.
+similarity collides a few times with a given probability; closer pairs do so
+almost surely. Every pair that collides at all and passes the exact cosine is
+linked.
 
 A window beyond a cut holds a small share of the vectors, so the pairs to look
 at stay few, and grow far more slowly than the square of the corpus.
@@ -157,7 +157,7 @@ def _link(points: DataFrame, width: int, largest: int, cosine: float, recall: fl
             order = np.argsort(x @ lines[:, direction], kind="stable")
             x, point, weight = x[order], run["point"].to_numpy()[order], run["weight"].to_numpy()[order]
             value = x @ lines[:, direction]
-            links, tree = _count(x, value, weight, lines, direction, cut, cosine, collisions, reach)
+            links, tree = _count(x, value, weight, lines, direction, cut, cosine, reach)
             at = np.flatnonzero(links)
             a, b = tree
             if len(at) or len(a):
@@ -183,7 +183,6 @@ def _count(
     direction: int,
     cut: float,
     cosine: float,
-    collisions: int,
     reach: float,
 ) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Linked weight of each vector of a window, and a forest over its links.
@@ -205,10 +204,10 @@ def _count(
             if not close.any():
                 continue
             rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-            a = (x[block][rows] @ lines >= cut).astype(np.float32)
-            b = (x[other][columns] @ lines >= cut).astype(np.float32)
-            first = a[:, :direction] @ b[:, :direction].T == 0
-            linked = close[np.ix_(rows, columns)] & (a @ b.T >= collisions) & first
+            a = (x[block][rows] @ lines[:, :direction] >= cut).astype(np.float32)
+            b = (x[other][columns] @ lines[:, :direction] >= cut).astype(np.float32)
+            first = a @ b.T == 0
+            linked = close[np.ix_(rows, columns)] & first
             links[rows + i] += linked @ weight[other][columns]
             links[columns + j] += weight[block][rows] @ linked
             left, right = np.nonzero(linked)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -128,3 +129,17 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.group_near_duplicates(empty).count() == 0
     assert simhash.keep_one_of_each(empty).agg(F.count("*")).first()[0] == 0
+
+
+def test_close_vectors_that_meet_once_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "directions_for", lambda *_: 12)
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((80, 8))
+    x = np.concatenate([x, x + 0.05 * rng.standard_normal(x.shape)])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    inside = (unit @ embeddings._directions(12, 8) >= embeddings.cut_for(len(x))).astype(int)
+    meetings = (inside @ inside.T) * (unit @ unit.T >= embeddings.COSINE) * (1 - np.eye(len(x), dtype=int))
+    assert (meetings == 1).any()
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.link_similar(df).collect()}
+    assert got == dict(enumerate((meetings > 0).sum(axis=1).tolist()))
