@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.graphs import saved
+from strata.operators.joins import broadcast_if_small
 
 MAX_SAMPLE = 20_000
 FEATURES = ["length", "host_length", "depth", "digits", "entropy", "parameters", "value_length", "suffix_blocked", "suffix_share"]
@@ -67,11 +68,11 @@ def entropy(text: Column) -> Column:
 
 
 def lexical(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -> DataFrame:
-    """Add FEATURES to rows with ``url``, ``host`` and ``path``; ``suffixes`` is small."""
+    """Add FEATURES to rows with ``url``, ``host`` and ``path``."""
     url = F.coalesce("url", F.lit(""))
     n = F.greatest(F.length(url), F.lit(1))
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
-    known = urls.join(F.broadcast(suffixes), suffix(F.col("host")) == F.col("suffix"), "left")
+    known = urls.join(broadcast_if_small(suffixes), suffix(F.col("host")) == F.col("suffix"), "left")
     return known.select(
         *urls.columns,
         F.length(url).alias("length"),
@@ -103,28 +104,33 @@ class UrlModel:
         return self.trees.transform(ready).select(*urls.columns, guess.alias("guess"))
 
 
-def fit_urls(labelled: DataFrame, max_sample: int = MAX_SAMPLE, trees: int = 12, depth: int = 4) -> UrlModel:
+def fit_urls(
+    labelled: DataFrame, pages: DataFrame | None = None, max_sample: int = MAX_SAMPLE, trees: int = 12, depth: int = 4
+) -> UrlModel:
     """Fit on rows with ``url``, ``host``, ``path`` and ``blocked`` (0 or 1).
 
-    Uses at most ``max_sample`` different URLs, those with the smallest hash. If
-    they don't hold both kinds, every URL gets the kind they have (allow if there
-    are none).
+    How often a suffix is blocked is counted over all different labelled URLs, and
+    how common it is over ``pages`` (with ``host``; by default the labelled rows).
+    The trees are fitted on at most ``max_sample`` different URLs, those with the
+    smallest hash. If they don't hold both kinds, every URL gets the kind they have
+    (allow if there are none).
     """
-    sample = labelled.where("url IS NOT NULL").groupBy("url", "host", "path").agg(F.max("blocked").alias("blocked"))
-    sample = saved(sample.orderBy(F.xxhash64("url"), "url").limit(max_sample))
-    n, blocked = sample.agg(F.count("*"), F.sum("blocked")).first()
-    share = (blocked or 0) / max(1, n)
-    of_suffix = sample.groupBy(suffix(F.col("host")).alias("suffix")).agg(F.count("*").alias("n"), F.sum("blocked").alias("b"))
-    # No more rows than the sample.
-    suffixes = saved(
-        of_suffix.select(
-            "suffix",
-            ((F.col("b") + PRIOR * share) / (F.col("n") + PRIOR)).alias("suffix_blocked"),
-            (F.col("n") / max(1, n)).alias("suffix_share"),
-        )
+    labels = labelled.where("url IS NOT NULL").groupBy("url", "host", "path").agg(F.max("blocked").alias("blocked"))
+    ending = suffix(F.col("host")).alias("suffix")
+    of_labels = labels.groupBy(ending).agg(F.count("*").alias("n"), F.sum("blocked").alias("b"))
+    of_pages = (labelled if pages is None else pages).groupBy(ending).agg(F.count("*").alias("pages"))
+    counts = saved(of_pages.join(of_labels, "suffix", "full").na.fill(0, ["n", "b", "pages"]))
+    n, blocked, total = (x or 0 for x in counts.agg(F.sum("n"), F.sum("b"), F.sum("pages")).first())
+    share = blocked / max(1, n)
+    suffixes = counts.select(
+        "suffix",
+        ((F.col("b") + PRIOR * share) / (F.col("n") + PRIOR)).alias("suffix_blocked"),
+        (F.col("pages") / max(1, total)).alias("suffix_share"),
     )
-    if share in (0, 1):
-        return UrlModel(suffixes, share, None)
+    sample = saved(labels.orderBy(F.xxhash64("url"), "url").limit(max_sample))
+    least, most = sample.agg(F.min("blocked"), F.max("blocked")).first()
+    if least == most:
+        return UrlModel(suffixes, float(most or 0), None)
     ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(lexical(sample, suffixes, share))
     boosted = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, seed=5)
     return UrlModel(suffixes, share, boosted.fit(ready.select("features", F.col("blocked").cast("double").alias("blocked"))))
@@ -150,7 +156,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None =
         learned = read.where("found IS NOT NULL").withColumn("blocked", (F.col("found.verdict") == "block").cast("int"))
     else:
         learned = parsed(labelled.select("url", "blocked"))
-    judged = fit_urls(learned.select("url", "host", "path", "blocked")).verdicts(read)
+    judged = fit_urls(learned.select("url", "host", "path", "blocked"), read).verdicts(read)
     return judged.select(
         "page_id", "host", "path", F.col("found.prefix").alias("rule"), F.coalesce("found.verdict", "guess").alias("verdict"), "guess"
     )

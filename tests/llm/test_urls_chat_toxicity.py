@@ -102,3 +102,15 @@ def test_no_labels(spark):
     model = toxicity.fit_severity(empty, empty)
     some = spark.createDataFrame([("a text",)], "text string")
     assert some.select(model.column(spark, F.col("text")).alias("s")).first().s < jobs.TOXIC
+
+
+def test_suffixes_are_counted_over_all_urls(spark):
+    # The hosts are made up for this test.
+    data = [(f"https://a{i}.{'org' if i % 2 else 'com'}/x", i % 2) for i in range(80)]
+    labelled = spark.createDataFrame(data, "url string, blocked int")
+    pages = spark.createDataFrame([(u,) for u, _ in data] + [(f"https://b{i}.net/x",) for i in range(20)], "url string")
+    host, path = urls.host_and_path(F.col("url"))
+    place = {"host": host, "path": path}
+    model = urls.fit_urls(labelled.withColumns(place), pages.withColumns(place), max_sample=10, trees=1)
+    got = {r.suffix: (r.suffix_blocked, r.suffix_share) for r in model.suffixes.collect()}
+    assert got == {"org": (50 / 60, 0.4), "com": (10 / 60, 0.4), "net": (0.5, 0.2)}
