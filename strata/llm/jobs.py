@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat, decontaminate, embeddings, lines, mixing, sharding, simhash, substrings, toxicity, urls
+from strata.llm import (
+    alignment,
+    chat,
+    clustering,
+    decontaminate,
+    embeddings,
+    lines,
+    mixing,
+    packing,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+    urls,
+)
 
 #: Hosts and path beginnings with a fixed verdict.
 URL_RULES = (
@@ -117,3 +133,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier one."""
     return lines.line_counts(_read(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding with 64 usable components, its distance, and a digest of the centroid."""
+    found = clustering.with_inertia(clustering.cluster(_read(spark, tables_dir, "embeddings")))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    documents = _read(spark, tables_dir, "documents")
+    return alignment.align_tokens(documents, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").documents
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the pieces of every document lie in training sequences of 1,024 tokens."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = packing.pack(_read(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+    )
