@@ -19,9 +19,9 @@ STEP = np.uint64(0xD1342543DE82EF95)
 
 def byte_table(separators: bytes, fold_case: bool) -> np.ndarray:
     """Value of each byte inside a word, 0 for separators."""
-    table = np.arange(1, 257, dtype=np.uint64)
+    table = np.arange(1, 257, dtype=np.uint16)
     if fold_case:
-        table[ord("A") : ord("Z") + 1] += np.uint64(32)
+        table[ord("A") : ord("Z") + 1] += 32
     table[list(separators)] = 0
     return table
 
@@ -41,29 +41,42 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Values that are hashed at a time. Tables of powers are kept between batches up to this length only.
+BLOCK = (1 << 17) - 1
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _power_tables(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i up to n; kept for the next batch."""
+    """base**i and base**-i modulo 2**64 for i up to ``n``, or up to BLOCK if that is more."""
     known = _powers.get(int(base))
-    if known is None or len(known[0]) <= n:
-        size = 1 << max(16, int(n).bit_length())
+    if known is None or n > BLOCK:
         inverse = np.uint64(pow(int(base), -1, 1 << 64))
         known = tuple(
-            np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, b, np.uint64)]), dtype=np.uint64)
+            np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(max(n, BLOCK), b, np.uint64)]), dtype=np.uint64)
             for b in (base, inverse)
         )
-        _powers[int(base)] = known
+        if n <= BLOCK:
+            _powers[int(base)] = known
     return known
 
 
 def _range_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
-    """Hash of values[start:end] for each pair, from one running sum."""
-    up, down = _power_tables(base, len(values))
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    """Hash of values[start:end] for each pair, from running sums; starts and ends must be in order.
+
+    A hash depends on the values in its range alone, so long inputs are cut into blocks.
+    """
+    out = np.empty(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        first = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, first + BLOCK, side="right")))
+        part = values[first : ends[j - 1]]
+        up, down = _power_tables(base, len(part))
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * up[: len(part)], out=total[1:])
+        out[i:j] = mix((total[ends[i:j] - first] - total[starts[i:j] - first]) * down[starts[i:j] - first])
+        i = j
+    return out
 
 
 @dataclass

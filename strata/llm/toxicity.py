@@ -20,7 +20,7 @@ from strata.llm.tokens import ALPHANUMERIC, _range_hash, slices, split_words
 
 BUCKETS = 1 << 20
 PREFIXES = (3, 4, 5, 6, 8)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 MAX_SAMPLE = 8_000
 MAX_FEATURES = 4_096
 MIN_DOCUMENTS = 4
