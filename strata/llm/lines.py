@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from strata.llm.graphs import saved
 from strata.operators.joins import broadcast_if_small
 
+#: A bit map of line hashes has so many rows of 256 bits each.
+MAP_ROWS = 1 << 18
 #: Shorter lines are only removed when they repeat exactly: one word is too much of them.
 MIN_WORDS = 5
 
@@ -87,6 +89,22 @@ def split_lines(documents: DataFrame) -> DataFrame:
     return lines.withColumn("text", F.btrim("text", F.lit(" \t\x0b\x0c\r"))).where("text <> ''")
 
 
+def possibly_among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of ``lines`` whose ``hash`` has its bit set in a map of the hashes in ``chosen``.
+
+    Lets through every row that a join would keep and few others, before any row
+    is shuffled. The map has at most MAP_ROWS rows, whatever the input, so it can
+    always be broadcast.
+    """
+    row, bit = F.pmod("hash", F.lit(MAP_ROWS)), F.shiftrightunsigned("hash", 18)
+    word, place = F.pmod(F.shiftright(bit, 6), F.lit(4)), F.pmod(bit, F.lit(64)).cast("int")
+    names = [f"_bits{i}" for i in range(4)]
+    masks = [F.bit_or(F.when(F.col("word") == i, F.expr("shiftleft(1L, place)")).otherwise(0)).alias(c) for i, c in enumerate(names)]
+    marks = chosen.select(row.alias("_row"), word.alias("word"), place.alias("place")).groupBy("_row").agg(*masks)
+    own = F.when(word == 0, F.col(names[0])).when(word == 1, F.col(names[1])).when(word == 2, F.col(names[2])).otherwise(F.col(names[3]))
+    return lines.join(F.broadcast(marks), row == F.col("_row")).where(F.getbit(own, place) == 1).drop("_row", *names)
+
+
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines that repeat an earlier one.
 
@@ -109,7 +127,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     shared = half.groupBy("half").count().where("count > 1")
     chosen = saved(half.join(shared, "half", "left_semi").select("hash", "place").distinct())
     # Documents that share a doc_id have different lines at one place, so lines go by their hash.
-    near = lines.join(broadcast_if_small(chosen), ["hash", "place"]).groupBy("hash")
+    near = possibly_among(lines, chosen).join(broadcast_if_small(chosen), ["hash", "place"]).groupBy("hash")
     near = saved(near.agg(F.min("place").alias("place"), F.first(F.split("text", " ")).alias("words")))
     variants = _variants(near)
     first = variants.groupBy("variant").agg(
