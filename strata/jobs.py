@@ -19,11 +19,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import baskets, models, profiles, quality, refresh, reports, silver, sketches, verify
+from strata.plans import baskets, extracts, models, profiles, quality, refresh, reports, silver, sketches, verify
 from strata.plans.star import Star
 from strata.session import checkpoint_dir
-from strata.sources.feeds import feed_path, read_feeds
-from strata.sources.warehouse import Warehouse, default_root, is_folder
+from strata.sources.feeds import feed_path, read_feed, read_feeds
+from strata.sources.warehouse import Warehouse, default_root, is_folder, source_stamp
 from strata.streaming import sales as streams
 
 REPORTING_DATE = dt.date(2025, 1, 1)
@@ -113,6 +113,41 @@ def fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _publish_gold(spark, feeds_dir, "fact_sales")
 
 
+# -- dated extracts and batches ----------------------------------------------------
+def _dated_store(spark: SparkSession, job: str, *paths: str) -> Warehouse:
+    """A store of its own for a job and the files that it reads.
+
+    Calling the job again goes on from what it stored; other or changed files start afresh.
+    """
+    return Warehouse(spark, f"{default_root(spark)}-{job}-{source_stamp(spark, *paths)}")
+
+
+def incremental_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Carry the warehouse through all dated extracts, and return what each changed in Silver."""
+    loads = extracts.read_loads(spark, feeds_dir)
+    store = _dated_store(spark, "refresh", *[extracts.loads_path(feeds_dir, name) for name in loads])
+    return extracts.incremental_refresh(store, loads)
+
+
+def persistent_dimension_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Surrogate keys of all customers and products in the dated extracts."""
+    loads = extracts.read_loads(spark, feeds_dir, ("crm_cust_info", "crm_prd_info"))
+    return extracts.extend_keys(_dated_store(spark, "keys", *[extracts.loads_path(feeds_dir, n) for n in loads]), loads)
+
+
+def customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every state of every customer with the load dates between which it held."""
+    path = extracts.loads_path(feeds_dir, "crm_cust_info")
+    return extracts.extend_customer_history(_dated_store(spark, "history", path), spark.read.parquet(path))
+
+
+def merge_location_batches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The Silver locations after all batches of changed rows."""
+    full, batches = feed_path(feeds_dir, "erp_loc_a101"), feed_path(feeds_dir, "erp_loc_batches")
+    store = _dated_store(spark, "locations", full, batches)
+    return extracts.keep_locations_current(store, read_feed(spark, feeds_dir, "erp_loc_a101"), spark.read.parquet(batches))
+
+
 # -- quality and verification -------------------------------------------------------
 def quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.quality_report(star_of(spark, feeds_dir))

@@ -1,5 +1,5 @@
 """Loading and refreshing the warehouse: Bronze load, Silver loads, Gold
-publication, the full refresh, the feed profile and the sales-date migration."""
+publication, the full refresh and the feed profile."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def load_silver(store: Warehouse, as_of: dt.date | str | None = None, strict: bo
 def silver_star(store: Warehouse, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Star:
     """A star whose Silver tables are the stored ones."""
     silver_tables = {name: store.read("silver", name) for name in FEEDS}
-    return Star(bronze_tables(store), silver_overrides=silver_tables, rows_per_bucket=rows_per_bucket)
+    return Star({}, silver_overrides=silver_tables, rows_per_bucket=rows_per_bucket)
 
 
 def publish_gold(store: Warehouse, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> dict[str, int]:
@@ -71,15 +71,6 @@ def publish_star(store: Warehouse, star: Star) -> dict[str, int]:
     return {name: rows for name, (_, rows) in written.items()}
 
 
-def gold_star(store: Warehouse) -> Star:
-    """A star whose Silver and Gold tables are all the stored ones."""
-    star = silver_star(store)
-    star.__dict__["dim_customers"] = store.read("gold", "dim_customers")
-    star.__dict__["dim_products"] = store.read("gold", "dim_products")
-    star.__dict__["fact_sales"] = store.read("gold", "fact_sales")
-    return star
-
-
 def warehouse_refresh(
     spark: SparkSession,
     feeds_dir: str,
@@ -99,16 +90,6 @@ def warehouse_refresh(
     return store.audit_frame()
 
 
-def migrate_stored_sales_dates(store: Warehouse, strict: bool = True) -> bool:
-    """Convert the stored Silver sales date columns to dates if they are not
-    dates yet; returns whether the table was rewritten."""
-    current = store.read("silver", "crm_sales_info")
-    if not silver.needs_date_migration(current):
-        return False
-    store.overwrite("silver", "crm_sales_info", silver.migrate_sales_dates(current, strict), record=False)
-    return True
-
-
 # Date-text columns and the format each must follow.
 DATE_TEXT_FORMATS = {
     ("crm_cust_info", "cst_create_date"): YEAR_FIRST,

@@ -8,6 +8,7 @@ validity ranges. No row enters Python.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def latest_customer_order() -> list[Column]:
     return [F.col("cst_create_date").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in CUSTOMER_TIES]
 
 
-def clean_customer_columns(df: DataFrame, strict: bool = True) -> DataFrame:
-    """Trim keys and names, decode codes and parse the create date."""
+def clean_customer_columns(df: DataFrame, strict: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim keys and names, decode codes and parse the create date. Columns in ``keep`` come along."""
     return df.select(
         F.col("cst_id").cast("bigint").alias("cst_id"),
         F.trim("cst_key").alias("cst_key"),
@@ -41,6 +42,7 @@ def clean_customer_columns(df: DataFrame, strict: bool = True) -> DataFrame:
         C.decode_marital_status("cst_marital_status").alias("cst_marital_status"),
         C.decode_crm_gender("cst_gndr").alias("cst_gndr"),
         parse_date_text("cst_create_date", YEAR_FIRST, strict).alias("cst_create_date"),
+        *keep,
     )
 
 
@@ -108,11 +110,12 @@ def silver_demographics(raw: DataFrame, as_of: AsOf = None, strict: bool = True)
     )
 
 
-def silver_locations(raw: DataFrame) -> DataFrame:
-    """One row per raw row: dashes removed from the key, country standardised."""
+def silver_locations(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per raw row: dashes removed from the key, country standardised. Columns in ``keep`` come along."""
     return raw.select(
         C.strip_key_separators("cid").alias("cid"),
         C.standardize_country("cntry").alias("cntry"),
+        *keep,
     )
 
 

@@ -11,6 +11,8 @@ appending. Row counts come from an ``Observation`` on the write itself.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -24,6 +26,9 @@ LAYERS = ("bronze", "silver", "gold")
 # Marks a version that became a table's contents. A finished write alone does
 # not: another table of the same load may have failed.
 COMMITTED = "_COMMITTED"
+# What a version says of itself, such as the last batch merged into it. It is
+# written before the switch, so a table and its note always change together.
+NOTE = "_NOTE.json"
 
 
 @dataclass
@@ -51,6 +56,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
+def source_stamp(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files' paths, lengths and times, which changes when any of them does."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr((paths, sorted(found))).encode()).hexdigest()[:12]
+
+
 def default_root(spark: SparkSession) -> str:
     """The store's default root: a folder inside the session's warehouse dir."""
     base = spark.conf.get("spark.sql.warehouse.dir")
@@ -148,8 +167,31 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         return target, int(obs.get["rows"])
 
-    def commit_version(self, layer: str, name: str, target: str, schema: T.StructType) -> None:
+    def note(self, layer: str, name: str) -> dict:
+        """What the table's current version says of itself."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.location(layer, name), NOTE)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return {}
+        stream = fs.open(path)
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _write_note(self, target: str, note: dict) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, NOTE)
+        stream = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+        stream.write(bytearray(json.dumps(note).encode()))
+        stream.close()
+
+    def commit_version(
+        self, layer: str, name: str, target: str, schema: T.StructType, note: dict | None = None
+    ) -> None:
         """Point the catalog entry at a written version, and mark it for later sessions."""
+        if note is not None:
+            self._write_note(target, note)
         current = self.spark.table(self.table(layer, name)).schema
         if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in schema.fields]:
             # A changed layout (such as a type migration) re-registers the table.
@@ -164,13 +206,17 @@ class Warehouse:
         marker = jvm.org.apache.hadoop.fs.Path(target, COMMITTED)
         marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
 
-    def overwrite(self, layer: str, name: str, df: DataFrame, record: bool = True) -> int:
+    def overwrite(
+        self, layer: str, name: str, df: DataFrame, record: bool = True, note: dict | None = None
+    ) -> int:
         """Replace one table's contents with ``df``; returns the rows written.
 
         The new version is written first; the catalog switches to it only
-        after the write job succeeded.
+        after the write job succeeded. ``df`` may read the table itself.
         """
-        return self.overwrite_all(layer, {name: df}, record=record, parallel=False)[name]
+        written = self.write_all(layer, {name: df}, parallel=False)
+        self.commit_all(layer, {name: df}, written, record, {name: note})
+        return written[name][1]
 
     def overwrite_all(
         self, layer: str, frames: dict[str, DataFrame], record: bool = True, parallel: bool = True
@@ -198,10 +244,15 @@ class Warehouse:
         return {name: self.write_version(layer, name, df) for name, df in frames.items()}
 
     def commit_all(
-        self, layer: str, frames: dict[str, DataFrame], written: dict[str, tuple[str, int]], record: bool = True
+        self,
+        layer: str,
+        frames: dict[str, DataFrame],
+        written: dict[str, tuple[str, int]],
+        record: bool = True,
+        notes: dict[str, dict | None] | None = None,
     ) -> None:
         for name, (target, rows) in written.items():
-            self.commit_version(layer, name, target, frames[name].schema)
+            self.commit_version(layer, name, target, frames[name].schema, (notes or {}).get(name))
             if record:
                 self.audit.append(WriteResult(layer, name, "ok", rows))
 

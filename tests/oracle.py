@@ -19,6 +19,25 @@ def duck(feeds_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_loads(feeds_dir: str) -> duckdb.DuckDBPyConnection:
+    """The feeds, their dated extracts and the location batches as views."""
+    con = duck(feeds_dir)
+    for name in [f"{name}_loads" for name in FEED_TABLES] + ["erp_loc_batches"]:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{feeds_dir}/{name}.parquet')")
+    return con
+
+
+def duck_on(feeds_dir: str, day: dt.date) -> duckdb.DuckDBPyConnection:
+    """The extracts of one load date under the feeds' own names."""
+    con = duckdb.connect()
+    for name in FEED_TABLES:
+        con.execute(
+            f"CREATE VIEW {name} AS SELECT * EXCLUDE (load_date) FROM read_parquet('{feeds_dir}/{name}_loads.parquet')"
+            f" WHERE load_date = DATE '{day}'"
+        )
+    return con
+
+
 def _norm(v, float_digits: int):
     if v is None:
         return None
