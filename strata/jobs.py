@@ -19,10 +19,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import baskets, extracts, models, profiles, quality, refresh, reports, silver, sketches, verify
+from strata.plans import baskets, extracts, models, profiles, quality, reconcile, refresh, reports, silver, sketches, verify
 from strata.plans.star import Star
 from strata.session import checkpoint_dir
-from strata.sources.feeds import feed_path, read_feed, read_feeds
+from strata.sources.feeds import feed_path, read_feed, read_feeds, write_csv_feed
 from strata.sources.warehouse import Warehouse, default_root, is_folder, source_stamp
 from strata.streaming import sales as streams
 
@@ -50,6 +50,22 @@ def warehouse_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return refresh.warehouse_refresh(spark, feeds_dir, store, as_of=REPORTING_DATE)
 
 
+def bronze_load_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Export the feeds as CSV files, load Bronze from those, and profile every column that arrived."""
+    folder = run_folder(spark, "csv")
+    for name, feed in read_feeds(spark, feeds_dir).items():
+        write_csv_feed(feed, folder, name)
+    store = Warehouse(spark, default_root(spark))
+    refresh.bronze_load(spark, folder, store, fmt="csv")
+    return profiles.profile_columns(refresh.bronze_tables(store))
+
+
+def reconcile_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Refresh the warehouse, and explain how each month's revenue changes from Bronze to Gold."""
+    warehouse_refresh(spark, feeds_dir)
+    return reconcile.reconcile_revenue(Warehouse(spark, default_root(spark)))
+
+
 def validate_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return refresh.validate_feeds(read_feeds(spark, feeds_dir))
 
@@ -69,11 +85,11 @@ def _load_silver(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return store.read("silver", name)
 
 
-def _publish_gold(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    """Publish both dimensions and the fact together, so that their keys agree, and return one of them."""
+def _publish_dimension(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """Overwrite one dimension from the feeds that it depends on, and return the stored table."""
     store = Warehouse(spark, default_root(spark))
     store.create_layers()
-    refresh.publish_star(store, star_of(spark, feeds_dir))
+    store.overwrite("gold", name, getattr(star_of(spark, feeds_dir), name))
     return store.read("gold", name)
 
 
@@ -102,15 +118,19 @@ def silver_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _publish_gold(spark, feeds_dir, "dim_customers")
+    return _publish_dimension(spark, feeds_dir, "dim_customers")
 
 
 def dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _publish_gold(spark, feeds_dir, "dim_products")
+    return _publish_dimension(spark, feeds_dir, "dim_products")
 
 
 def fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _publish_gold(spark, feeds_dir, "fact_sales")
+    """Publish both dimensions and the fact together, so that their keys agree."""
+    store = Warehouse(spark, default_root(spark))
+    store.create_layers()
+    refresh.publish_star(store, star_of(spark, feeds_dir))
+    return store.read("gold", "fact_sales")
 
 
 # -- dated extracts and batches ----------------------------------------------------
@@ -129,6 +149,11 @@ def incremental_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return extracts.incremental_refresh(store, loads)
 
 
+def daily_quality_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The quality report of every load date, with the change of each check."""
+    return extracts.daily_quality_trend(extracts.read_loads(spark, feeds_dir))
+
+
 def persistent_dimension_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Surrogate keys of all customers and products in the dated extracts."""
     loads = extracts.read_loads(spark, feeds_dir, ("crm_cust_info", "crm_prd_info"))
@@ -174,11 +199,11 @@ def verify_missing_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def sample_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return verify.sample_by_key(star_of(spark, feeds_dir).dim_customers, "customer_key")
+    return verify.first_customers(star_of(spark, feeds_dir))
 
 
 def sample_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return verify.sample_by_key(star_of(spark, feeds_dir).dim_products, "product_key")
+    return verify.first_products(star_of(spark, feeds_dir))
 
 
 def sample_latest_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -390,11 +415,13 @@ def customers_without_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def _stream_of(spark: SparkSession, feeds_dir: str, name: str) -> tuple[str, str, str]:
     """Source folder, file filter, and the folder that keeps a stream's table and progress.
 
-    The last depends only on the stream and its source, so the next call goes on where this one ends.
+    The next call goes on where this one ends. Streams take a file once, so a feed
+    stored as one file starts afresh when lines are added to that file.
     """
     feed = feed_path(feeds_dir, "crm_sales_info")
-    source, files = streams.feed_source(feed, is_folder(spark, feed))
-    kept = hashlib.sha256(feed.encode()).hexdigest()[:12]
+    folder = is_folder(spark, feed)
+    source, files = streams.feed_source(feed, folder)
+    kept = hashlib.sha256(feed.encode()).hexdigest()[:12] if folder else source_stamp(spark, feed)
     return source, files, f"{checkpoint_dir(spark).rstrip('/')}/strata-streams/{name}-{kept}"
 
 

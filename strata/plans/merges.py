@@ -3,140 +3,81 @@
 Batches may come in any size and order; after all of them, the merged table
 equals the full Silver load over every row received.
 
-Merged tables are stored hash-partitioned on their merge key, and a batch
-reads and rewrites only the partitions its keys fall in (dynamic partition
-overwrite), so a merge costs the batch plus the touched partitions, not the
-whole table. Every merge step is idempotent: re-applying a batch, or
-re-running one that stopped part-way, converges to the same table.
+A merge computes only the keys that its batch names; all other rows pass through
+from the stored table without a shuffle. The result is written as a new version,
+and the table switches to it at once. A merge that stops anywhere therefore leaves
+the old version or the new one, and running it again gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.joins import broadcast_if_small
 from strata.operators.latest import latest_per_key
 from strata.plans import silver
 from strata.session import checkpoint_dir
-from strata.sources.feeds import CRM_CUST_INFO, CRM_PRD_INFO
-from strata.sources.warehouse import Warehouse, path_exists
+from strata.sources.feeds import CRM_CUST_INFO, CRM_PRD_INFO, bind_by_position
+from strata.sources.warehouse import Warehouse
 
-DEFAULT_PARTITIONS = 64
-PART = "_part"
+CUSTOMERS = "crm_cust_info"
 # Stored merge state: the raw row that currently wins for each customer id.
 CUSTOMER_STATE = "crm_cust_info_latest_raw"
-CUSTOMERS = "crm_cust_info_merged"
 # Stored merge state: every raw product version received, tagged by batch.
 PRODUCT_STATE = "crm_prd_info_received"
+# The product history with each version's full raw key, by which later batches find it.
 PRODUCT_HISTORY = "crm_prd_info_history"
+FULL_KEY = "_full_key"
 
 
-def _part_of(key: str, partitions: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
+def _keys(batch: DataFrame, column: str) -> DataFrame:
+    """The distinct keys of a batch, written once and broadcast if they are few."""
+    checkpoint_dir(batch.sparkSession)
+    return broadcast_if_small(batch.select(F.col(column).alias("_key")).distinct().checkpoint(eager=True))
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField(PART, T.IntegerType(), True)])
-    if path_exists(spark, path):
-        return spark.read.schema(full).parquet(path)
-    return spark.createDataFrame([], full)
+def merge_customer_batch(store: Warehouse, batch: DataFrame) -> DataFrame:
+    """Merge one batch of raw customer rows into the Silver customers by cst_id, and return them.
 
-
-def _touched(df: DataFrame) -> list[int]:
-    """The partitions a batch touches: at most the partition count, so the
-    list is bounded and prunes the reads below to those partitions."""
-    return sorted(r[0] for r in df.select(PART).distinct().collect())
-
-
-def _replace_partitions(df: DataFrame, path: str) -> None:
-    """Overwrite only the partitions present in ``df``. The rows are
-    materialised first, because they are computed from the partitions
-    being replaced."""
-    checkpoint_dir(df.sparkSession)
-    (
-        df.checkpoint(eager=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(path)
-    )
-
-
-def _path(store: Warehouse, name: str) -> str:
-    return f"{store.root}/silver/{name}"
-
-
-def merge_customer_batch(store: Warehouse, batch: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Merge one batch of raw customer rows into Silver customers by cst_id.
-
-    For each id in the batch, the stored winner competes with the batch's
-    rows under the Silver choice (greatest raw create-date text, undated
-    first, then the tie columns); the winner's cleaned row is stored.
+    For each id in the batch, the stored winner competes with the batch's rows
+    under the Silver choice (greatest raw create-date text, undated first, then
+    the tie columns). The winners are switched first and the cleaned table is
+    derived from them, so a merge that stopped in between is completed by the next run.
     """
-    spark = batch.sparkSession
-    incoming = (
-        batch.select(*[F.col(f.name).cast(f.dataType) for f in CRM_CUST_INFO.schema.fields])
-        .filter(F.col("cst_id").isNotNull())
-        .withColumn(PART, _part_of("cst_id", partitions))
-    )
-    touched = _touched(incoming)
-    if touched:
-        state = _read(spark, _path(store, CUSTOMER_STATE), CRM_CUST_INFO.schema).filter(F.col(PART).isin(touched))
-        winners = latest_per_key(state.unionByName(incoming), "cst_id", silver.latest_customer_order())
-        _replace_partitions(winners, _path(store, CUSTOMER_STATE))
-        fresh = _read(spark, _path(store, CUSTOMER_STATE), CRM_CUST_INFO.schema).filter(F.col(PART).isin(touched))
-        cleaned = silver.clean_customer_columns(fresh).withColumn(PART, _part_of("cst_id", partitions))
-        _replace_partitions(cleaned, _path(store, CUSTOMERS))
-    return read_customers(store)
-
-
-def read_customers(store: Warehouse) -> DataFrame:
-    spark = store.spark
-    schema = silver.clean_customer_columns(spark.createDataFrame([], CRM_CUST_INFO.schema)).schema
-    return _read(spark, _path(store, CUSTOMERS), schema).drop(PART)
-
-
-STATE_SCHEMA = T.StructType([*CRM_PRD_INFO.schema.fields, T.StructField("_batch", T.StringType(), True)])
-
-
-def merge_product_batch(
-    store: Warehouse, batch: DataFrame, batch_id: str, partitions: int = DEFAULT_PARTITIONS
-) -> DataFrame:
-    """Merge one batch of raw product versions into the product history.
-
-    The batch's rows are stored under ``batch_id``, replacing any rows an
-    earlier attempt stored under the same id, so a batch takes effect once.
-    Only the full product keys the batch touches get their validity ranges
-    re-derived; other keys keep their stored rows.
+    store.create_layers()
+    store.create_table("silver", CUSTOMER_STATE, CRM_CUST_INFO.schema)
+    incoming = bind_by_position(batch, CRM_CUST_INFO).where("cst_id IS NOT NULL")
+    keys, state = _keys(incoming, "cst_id"), store.read("silver", CUSTOMER_STATE)
+    same = F.col("cst_id") == F.col("_key")
+    rivals = state.join(keys, same, "left_semi").unionByName(incoming)
+    winners = latest_per_key(rivals, "cst_id", silver.latest_customer_order())
+    store.overwrite("silver", CUSTOMER_STATE, state.join(keys, same, "left_anti").unionByName(winners), record=False)
+    store.overwrite("silver", CUSTOMERS, silver.clean_customer_columns(store.read("silver", CUSTOMER_STATE)))
+    return store.read("silver", CUSTOMERS)
+
+
+def merge_product_batch(store: Warehouse, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Merge one batch of raw product versions into the product history, and return it.
+
+    The batch's rows replace any that an earlier attempt stored under the same
+    ``batch_id``, so a batch takes effect once. Only the full product keys that the
+    batch names get their validity ranges derived anew; other keys keep their rows.
     """
-    spark = batch.sparkSession
-    incoming = (
-        batch.select(*[F.col(f.name).cast(f.dataType) for f in CRM_PRD_INFO.schema.fields])
-        .withColumn("_batch", F.lit(batch_id))
-        .withColumn(PART, _part_of("prd_key", partitions))
-    )
-    touched = _touched(incoming)
-    if not touched:
-        return read_product_history(store)
-    state_path = _path(store, PRODUCT_STATE)
-    kept = _read(spark, state_path, STATE_SCHEMA).filter(F.col(PART).isin(touched) & (F.col("_batch") != batch_id))
-    _replace_partitions(kept.unionByName(incoming), state_path)
-
-    received = _read(spark, state_path, STATE_SCHEMA).filter(F.col(PART).isin(touched))
-    keys = incoming.select(F.col("prd_key").alias("_full_key")).distinct()
-    affected = received.join(keys, received["prd_key"] == keys["_full_key"], "left_semi").drop("_batch", PART)
-    rederived = silver.silver_products(affected, full_key_column="_full_key").withColumn(
-        PART, _part_of("_full_key", partitions)
-    )
-    history_path = _path(store, PRODUCT_HISTORY)
-    stored = _read(spark, history_path, rederived.drop(PART).schema).filter(F.col(PART).isin(touched))
-    untouched = stored.join(keys, "_full_key", "left_anti")
-    _replace_partitions(untouched.unionByName(rederived), history_path)
-    return read_product_history(store)
-
-
-def read_product_history(store: Warehouse) -> DataFrame:
     spark = store.spark
-    schema = silver.silver_products(spark.createDataFrame([], CRM_PRD_INFO.schema), full_key_column="_full_key").schema
-    return _read(spark, _path(store, PRODUCT_HISTORY), schema).drop(PART, "_full_key")
+    store.create_layers()
+    received = T.StructType([*CRM_PRD_INFO.schema.fields, T.StructField("_batch", T.StringType(), True)])
+    store.create_table("silver", PRODUCT_STATE, received)
+    history = silver.silver_products(spark.createDataFrame([], CRM_PRD_INFO.schema), full_key_column=FULL_KEY).schema
+    store.create_table("silver", PRODUCT_HISTORY, history)
+    incoming = bind_by_position(batch, CRM_PRD_INFO)
+    keys = _keys(incoming, "prd_key")
+    earlier = store.read("silver", PRODUCT_STATE).where(F.col("_batch") != batch_id)
+    store.overwrite("silver", PRODUCT_STATE, earlier.unionByName(incoming.withColumn("_batch", F.lit(batch_id))), record=False)
+
+    affected = store.read("silver", PRODUCT_STATE).join(keys, F.col("prd_key").eqNullSafe(F.col("_key")), "left_semi")
+    derived = silver.silver_products(affected.drop("_batch"), full_key_column=FULL_KEY)
+    untouched = store.read("silver", PRODUCT_HISTORY).join(keys, F.col(FULL_KEY).eqNullSafe(F.col("_key")), "left_anti")
+    store.overwrite("silver", PRODUCT_HISTORY, untouched.unionByName(derived))
+    return store.read("silver", PRODUCT_HISTORY).drop(FULL_KEY)

@@ -187,6 +187,31 @@ def product_surrogate_key(star: Star) -> DataFrame:
     return star.dim_products.select("product_key", "product_id", "product_number", "start_date")
 
 
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: rows, NULLs, empty strings, distinct values and characters in all.
+
+    Each table is read once; values are counted per column and task before any shuffle.
+    """
+    frames = []
+    for name, df in tables.items():
+        measures = []
+        for column, kind in df.dtypes:
+            c = F.col(column)
+            measures.append(
+                F.struct(
+                    F.lit(name).alias("table_name"),
+                    F.lit(column).alias("column_name"),
+                    F.count(F.lit(1)).alias("row_count"),
+                    F.count_if(c.isNull()).alias("null_count"),
+                    (F.count_if(c == F.lit("")) if kind == "string" else F.lit(0).cast("long")).alias("empty_count"),
+                    F.count_distinct(c).alias("distinct_count"),
+                    F.coalesce(F.sum(F.length(c.cast("string"))), F.lit(0)).cast("long").alias("characters"),
+                )
+            )
+        frames.append(df.agg(F.array(*measures).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def count_rows(star: Star) -> DataFrame:
     """Rows of each raw feed; 0 for an empty feed."""
     frames = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.plans import gold
@@ -44,10 +44,24 @@ def verify_missing_keys(fact: DataFrame) -> DataFrame:
     )
 
 
-def sample_by_key(dim: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The rows with keys 1..n of a densely keyed dimension (a pushed-down
-    range filter rather than a sort)."""
-    return dim.filter(F.col(key).between(1, n))
+def _first_rows(rows: DataFrame, order: list[str], key: str, n: int) -> DataFrame:
+    """The n rows that a dense numbering by ``order`` puts first, with their numbers: a top-n, not a full sort."""
+    order_by = [F.col(c).asc_nulls_last() for c in order]
+    first = rows.orderBy(*order_by).limit(n)
+    return first.withColumn(key, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order_by)).cast("bigint"))
+
+
+def first_customers(star: Star, n: int = 5) -> DataFrame:
+    """The customer dimension rows with keys 1..n, without numbering the others."""
+    rows = gold.customer_rows(star.customers, star.demographics, star.locations)
+    columns = gold.DIM_CUSTOMER_COLUMNS
+    return _first_rows(rows, columns, "customer_key", n).select("customer_key", *columns)
+
+
+def first_products(star: Star, n: int = 5) -> DataFrame:
+    """The product dimension rows with keys 1..n, without numbering the others."""
+    rows = gold.product_rows(star.products, star.categories)
+    return _first_rows(rows, gold.PRODUCT_KEY_ORDER, "product_key", n).select("product_key", *gold.DIM_PRODUCT_COLUMNS)
 
 
 def sample_latest_sales(fact: DataFrame, n: int = 5) -> DataFrame:

@@ -105,8 +105,8 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, fmt: str = "parque
     Parquet feeds bind by position whatever their columns are called; another
     number of columns, or a column of another type, fails the read. CSV feeds skip the header, bind by position, keep
     spaces and fail on a malformed row; an unquoted empty field is NULL and a
-    quoted empty field is the empty string. ``multiLine`` stays off so large
-    files split across tasks.
+    quoted empty field is the empty string. Quoted text may hold line breaks, so
+    one task reads a whole file: deliver large feeds as folders of many files.
     """
     spec = FEEDS[name]
     path = feed_path(feeds_dir, name, fmt)
@@ -118,6 +118,7 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, fmt: str = "parque
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("escape", '"')
+            .option("multiLine", True)
             .option("nullValue", _CSV_NULL_SENTINEL)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -127,6 +128,23 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported feed format: {fmt}")
 
 
+def write_csv_feed(df: DataFrame, feeds_dir: str, name: str) -> None:
+    """Write a feed as a folder of UTF-8 CSV files that ``read_feed`` reads back value by value.
+
+    Each file has a header line. NULL is an empty field, an empty string is ``""``,
+    and quotes inside text are doubled.
+    """
+    (
+        df.write.option("header", True)
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(feed_path(feeds_dir, name, "csv"))
+    )
+
+
 def bind_by_position(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """The declared columns, taken from ``df`` in order; an int may stand for a bigint."""
     found, wanted = ([f.dataType.simpleString() for f in s.fields] for s in (df.schema, spec.schema))

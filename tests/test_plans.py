@@ -25,11 +25,13 @@ def plan_of(df) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["silver_customers", "silver_sales", "dim_customers", "dim_products", "fact_sales", "quality_report",
+    ["customers", "products", "sales", "demographics", "dim_customers", "dim_products", "fact_sales", "quality_report",
      "sales_by_category", "customer_lifetime_value", "fact_sales_as_of", "cohort_retention"],
 )
 def test_no_python_and_no_cartesian_product(spark, name):
-    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    star = jobs.star_of(spark, data_dir("sf0.001"))
+    # Loads are looked at before they are stored; reading a stored table is a plain scan.
+    plan = plan_of(getattr(star, name) if hasattr(star, name) else getattr(jobs, name)(spark, data_dir("sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert marker not in plan, marker
 
