@@ -154,6 +154,11 @@ def daily_quality_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return extracts.daily_quality_trend(extracts.read_loads(spark, feeds_dir))
 
 
+def revenue_restatements(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How reported monthly revenue changes from one sales extract to the next."""
+    return extracts.revenue_restatements(spark.read.parquet(extracts.loads_path(feeds_dir, "crm_sales_info")))
+
+
 def persistent_dimension_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Surrogate keys of all customers and products in the dated extracts."""
     loads = extracts.read_loads(spark, feeds_dir, ("crm_cust_info", "crm_prd_info"))
@@ -361,6 +366,10 @@ def order_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.order_totals(star_of(spark, feeds_dir).fact_sales)
 
 
+def order_backlog(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.order_backlog(star_of(spark, feeds_dir).sales)
+
+
 def shipping_lead_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.shipping_lead_times(star_of(spark, feeds_dir).fact_sales)
 

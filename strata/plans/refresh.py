@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import DAY_FIRST, INT_DATE, YEAR_FIRST, is_valid_date_text
@@ -25,16 +25,20 @@ def bronze_load(spark: SparkSession, feeds_dir: str, store: Warehouse, fmt: str
     check; any over-long value or type mismatch fails that write, and the
     table keeps its previous contents. Returns (layer, table_name, row_count).
     """
-    store.create_layers()
-    for spec in FEEDS.values():
-        store.create_table("bronze", spec.name, spec.schema)
-    frames = {spec.name: enforce_bounds(read_feed(spark, feeds_dir, spec.name, fmt), spec) for spec in FEEDS.values()}
-    counts = store.overwrite_all("bronze", frames)
+    counts = load_bronze(store, {name: read_feed(spark, feeds_dir, name, fmt) for name in FEEDS})
     return spark.createDataFrame(
         [("bronze", name, rows) for name, rows in counts.items()], "layer string, table_name string, row_count long"
     )
 
 
+def load_bronze(store: Warehouse, raw: dict[str, DataFrame]) -> dict[str, int]:
+    """Replace the six Bronze tables with the rows in ``raw``, all or none."""
+    store.create_layers()
+    for spec in FEEDS.values():
+        store.create_table("bronze", spec.name, spec.schema)
+    return store.overwrite_all("bronze", {name: enforce_bounds(raw[name], spec) for name, spec in FEEDS.items()})
+
+
 def bronze_tables(store: Warehouse) -> dict[str, DataFrame]:
     return {name: store.read("bronze", name) for name in FEEDS}
 
@@ -100,7 +104,8 @@ DATE_TEXT_FORMATS = {
 INT_DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
-def _feed_rules(name: str) -> list[tuple[str, str, F.Column]]:
+def feed_rules(name: str) -> list[tuple[str, str, Column]]:
+    """(column, rule, condition) for each kind of value that a feed's Silver load cannot accept."""
     spec = FEEDS[name]
     rules = []
     for f in spec.schema.fields:
@@ -127,7 +132,7 @@ def validate_feeds(raw: dict[str, DataFrame]) -> DataFrame:
     rule, zero counts included: one aggregation pass per feed."""
     frames = []
     for name in FEEDS:
-        rules = _feed_rules(name)
+        rules = feed_rules(name)
         aliases = [f"r{i}" for i in range(len(rules))]
         counts = raw[name].agg(
             *[F.count_if(cond).cast("bigint").alias(a) for (_, _, cond), a in zip(rules, aliases)]

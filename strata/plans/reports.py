@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import as_of_date
 from strata.operators.keys import DEFAULT_ROWS_PER_BUCKET, number_rows
 from strata.plans.gold import with_star
+from strata.plans.silver import SILVER_SALES_SQL
 from strata.session import checkpoint_dir
 
 MONEY = "decimal(28,4)"
@@ -365,6 +366,58 @@ def running_monthly_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
+def order_backlog(sales: DataFrame) -> DataFrame:
+    """Per day: Silver sales lines ordered but not yet shipped, their orders, quantity and value, and overdue lines.
+
+    A line is open from its order date until the day before its ship date. Instead of
+    a row per line and day, each line adds to the day it opens and takes from the day
+    it ships; running sums over the days, of which there are few, give the rest. Lines
+    of one order that are open together count as one stretch.
+    """
+    ordered, shipped, due = (F.col(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
+    open_lines = sales.where(ordered < shipped)
+    order = Window.partitionBy("sls_ord_num").orderBy("sls_order_dt", "sls_ship_dt")
+    until = F.max("sls_ship_dt").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    dates = open_lines.select("sls_ord_num", "sls_order_dt", "sls_ship_dt")
+    stretches = (
+        dates.withColumn("_first", F.when(ordered <= until, 0).otherwise(1))
+        .withColumn("_stretch", F.sum("_first").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("sls_ord_num", "_stretch")
+        .agg(F.min("sls_order_dt").alias("start"), F.max("sls_ship_dt").alias("stop"))
+    )
+    measures = {
+        "open_lines": F.lit(1), "open_orders": F.lit(0), "quantity": F.coalesce("sls_quantity", F.lit(0)),
+        "quantities": F.col("sls_quantity").isNotNull().cast("int"), "value": F.coalesce("sls_sales", F.lit(0)),
+        "values": F.col("sls_sales").isNotNull().cast("int"), "overdue_lines": F.lit(0),
+    }
+    late = F.greatest(ordered, F.date_add(due, 1))
+
+    def changes(rows: DataFrame, start: Column, stop: Column, given: dict[str, Column]) -> DataFrame:
+        """What a row adds on its first day and takes on the day after its last."""
+        given = {name: given.get(name, F.lit(0)).cast(RUNNING_MONEY) for name in measures}
+        ends = [F.struct(day.alias("day"), *[(sign * m).alias(n) for n, m in given.items()]) for day, sign in ((start, 1), (stop, -1))]
+        return rows.select(F.inline(F.array(*ends)))
+
+    both = (
+        changes(open_lines, ordered, shipped, measures)
+        .unionByName(changes(stretches, F.col("start"), F.col("stop"), {"open_orders": F.lit(1)}))
+        .unionByName(changes(open_lines.where(due.isNotNull() & (late < shipped)), late, shipped, {"overdue_lines": F.lit(1)}))
+    )
+    per_day = both.groupBy("day").agg(*[F.sum(name).alias(name) for name in measures])
+    # One row per calendar day at most.
+    days = Window.partitionBy(F.lit(0)).orderBy("day")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_day.select("day", F.lead("day").over(days).alias("next"), *[F.sum(name).over(so_far).alias(name) for name in measures])
+    return running.where("open_lines > 0").select(
+        F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"),
+        F.col("open_lines").cast("long").alias("open_lines"),
+        F.col("open_orders").cast("long").alias("open_orders"),
+        F.when(F.col("quantities") > 0, F.col("quantity")).cast("long").alias("open_quantity"),
+        F.when(F.col("values") > 0, F.col("value")).cast("decimal(28,4)").alias("open_value"),
+        F.col("overdue_lines").cast("long").alias("overdue_lines"),
+    )
+
+
 def fact_sales_as_of(sales: DataFrame, products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Sales lines matched to the product version valid on their order date.
 
@@ -637,3 +690,15 @@ CUSTOMERS_WITHOUT_SALES_SQL = with_star(
     "SELECT customer_key, customer_id, customer_number, create_date, country FROM dim_customers d"
     " WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.customer_key = d.customer_key)"
 )
+
+
+ORDER_BACKLOG_SQL = f"""
+WITH silver_sales AS ({SILVER_SALES_SQL})
+SELECT day::DATE AS day, count(*) AS open_lines, count(DISTINCT sls_ord_num) AS open_orders,
+       sum(sls_quantity)::BIGINT AS open_quantity, sum(sls_sales)::DECIMAL(28,4) AS open_value,
+       count(*) FILTER (WHERE sls_due_dt < day) AS overdue_lines
+FROM (
+  SELECT *, unnest(generate_series(sls_order_dt::TIMESTAMP, sls_ship_dt::TIMESTAMP - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS day
+  FROM silver_sales WHERE sls_order_dt < sls_ship_dt
+) GROUP BY day
+"""

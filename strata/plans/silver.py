@@ -81,8 +81,8 @@ def silver_products(
     )
 
 
-def silver_sales(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """One row per raw line: integer dates parsed, sales and price repaired.
+def silver_sales(raw: DataFrame, strict: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per raw line: integer dates parsed, sales and price repaired. Columns in ``keep`` come along.
 
     Both repairs read the raw values, never each other's result.
     """
@@ -97,6 +97,7 @@ def silver_sales(raw: DataFrame, strict: bool = True) -> DataFrame:
         C.repair_sales(s, q, p).alias("sls_sales"),
         F.col(q).cast("int").alias("sls_quantity"),
         C.repair_price(s, q, p).alias("sls_price"),
+        *keep,
     )
 
 

@@ -83,6 +83,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     audit: list[WriteResult] = field(default_factory=list)
+    # Version folders that this object wrote.
+    made: list[tuple[str, str, str]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -163,6 +165,7 @@ class Warehouse:
         and the rows written (observed on the write itself)."""
         self.create_table(layer, name, df.schema)
         target = self._new_version(layer, name)
+        self.made.append((layer, name, target))
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         return target, int(obs.get["rows"])
@@ -256,6 +259,22 @@ class Warehouse:
             if record:
                 self.audit.append(WriteResult(layer, name, "ok", rows))
 
+    def remove_replaced(self) -> list[str]:
+        """Delete versions that this object wrote and has replaced since.
+
+        Returns the folders of other replaced versions, written by earlier runs. They
+        are left alone, since another run may still read them.
+        """
+        jvm, left = self.spark.sparkContext._jvm, []
+        fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for layer, name in sorted({(layer, name) for layer, name, _ in self.made}):
+            current = self._qualified(self.location(layer, name))
+            for made in [m for m in self.made if m[:2] == (layer, name) and self._qualified(m[2]) != current]:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(made[2]), True)
+                self.made.remove(made)
+            left += [v for v in self._committed_versions(layer, name) if self._qualified(v) != current]
+        return left
+
     def insert_by_position(self, layer: str, name: str, df: DataFrame, record: bool = True) -> int:
         """Replace a stored table's contents with ``df``, binding columns by
         position and casting each to the stored column's type; ``df``'s own
