@@ -16,7 +16,9 @@ from strata.llm import decontaminate, jobs, mixing, sharding, simhash
 from strata.session import checkpoint_dir
 
 #: When training sees a document; kept from the source mix until shards are cut.
-DUE = "training_time"
+DUE = "due in training"
+#: Column for what a stage works out, under a name that documents don't have.
+FOUND = "found by stage"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,14 +40,24 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents until sources have their target weights, in training order."""
-    return mixing.training_order(mixing.mix(docs, mixing.words(F.col("text"))), due=DUE)
+    """Repeat or leave out documents until sources have their target weights, in training order.
+
+    Adds the column DUE; documents must not have one of that name.
+    """
+    if {DUE, FOUND} & set(docs.columns):
+        raise ValueError(f"documents already have a column named {DUE!r} or {FOUND!r}")
+    return mixing.training_order(mixing.mix(docs, mixing.words(F.col("text")), into=FOUND), into=FOUND, due=DUE)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each document's shard and its slot in it; shards and slots follow the training order."""
-    placed = sharding.shard(docs, sharding.stored_bytes(F.col("text")), F.struct(DUE, "doc_id"))
-    return placed.withColumns({"shard": F.col("place.shard"), "slot": F.col("place.slot")}).drop("place", DUE)
+    """Add each document's shard and its slot in it; shards and slots follow the training order.
+
+    Where documents have a column ``shard`` or ``slot`` of their own, it stays, and the
+    new one gets an underscore at its end.
+    """
+    placed = sharding.shard(docs, sharding.stored_bytes(F.col("text")), F.struct(f"`{DUE}`", "doc_id"), into=FOUND)
+    added = {name + "_" * (name in docs.columns): F.col(f"`{FOUND}`.{name}") for name in ("shard", "slot")}
+    return placed.withColumns(added).drop(FOUND, DUE)
 
 
 STAGES = [

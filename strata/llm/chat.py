@@ -63,6 +63,7 @@ def visit(parts: Column) -> tuple[Column, Column]:
     """Content of a message, and its attachments as (type, uri, tokens) in the order of their placeholders.
 
     Parts of other types, and null parts, are texts; a null text is empty. Null parts give an empty message.
+    Neighbouring texts are escaped as one, so that they can't spell a control string together.
     """
     parts = F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>"))
     attached = F.filter(parts, lambda p: F.coalesce(p["type"].isin(*VISITORS), F.lit(False)))
@@ -77,11 +78,14 @@ def visit(parts: Column) -> tuple[Column, Column]:
         other = F.coalesce(part["type"].isin(*VISITORS), F.lit(False))
         number = done["n"] + 1
         placeholder = F.concat(F.lit("<|"), part["type"], F.lit("_"), number.cast("string"), F.lit("|>"))
-        text = F.when(other, placeholder).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
-        return F.struct(F.concat(done["text"], text).alias("text"), F.when(other, number).otherwise(done["n"]).alias("n"))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"))
-    content = F.aggregate(parts, start, flatten, lambda done: done["text"])
+        return F.struct(
+            F.when(other, F.concat(done["content"], escape(done["text"]), placeholder)).otherwise(done["content"]).alias("content"),
+            F.when(other, F.lit("")).otherwise(F.concat(done["text"], F.coalesce(part["text"], F.lit("")))).alias("text"),
+            F.when(other, number).otherwise(done["n"]).alias("n"),
+        )
+
+    start = F.struct(F.lit("").alias("content"), F.lit("").alias("text"), F.lit(0).alias("n"))
+    content = F.aggregate(parts, start, flatten, lambda done: F.concat(done["content"], escape(done["text"])))
     refs = F.transform(attached, lambda p: F.struct(p["type"].alias("type"), p["uri"].alias("uri"), tokens(p).alias("tokens")))
     return content, refs
 
@@ -125,13 +129,17 @@ def format_turns(messages: DataFrame, learned: tuple[str, ...] = LEARNED_ROLES)
     )
 
 
-_PIECE = re.compile(re.escape(START) + r"([^\n]*)\n(.*)" + re.escape(END) + "\n", re.DOTALL)
+_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + "\n", re.DOTALL)
 
 
-def parse_piece(piece: str) -> tuple[str, str]:
-    """Role and text of a formatted message."""
-    role, content = _PIECE.fullmatch(piece).groups()
-    return unescape(role.replace(ROLE_BREAK, "\n")), unescape(content)
+def read_turns(text: str) -> tuple[list[tuple[str, str]], str]:
+    """Role and text of every whole turn at the beginning of a formatted text, found by its marks, and what is left."""
+    turns, at = [], 0
+    while turn := _TURN.match(text, at):
+        role, content = turn.groups()
+        turns.append((unescape(role.replace(ROLE_BREAK, "\n")), unescape(content)))
+        at = turn.end()
+    return turns, text[at:]
 
 
 DIGEST_TYPE = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -140,6 +148,7 @@ DIGEST_TYPE = "conv_id long, n_turns long, turns_sha256 string, loss_chars long,
 def digest_conversations(pieces: DataFrame) -> DataFrame:
     """Read formatted conversations back and sum each up in a row, to compare it with its source.
 
+    Turns are found by the marks in a conversation's joined text; text outside of turns fails the job.
     ``turns_sha256`` covers role, line feed, text and line feed of every turn,
     ``loss_sha256`` all text to learn from; ``loss_chars`` and
     ``formatted_chars`` count code points. Rows stream through in order of
@@ -154,6 +163,8 @@ def digest_conversations(pieces: DataFrame) -> DataFrame:
         now, state = None, None
 
         def close() -> None:
+            if state and state[5]:
+                raise ValueError(f"conversation {now} has text outside of its turns")
             if state:
                 done.append((now, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]))
 
@@ -166,11 +177,12 @@ def digest_conversations(pieces: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 if state is None or row["conv_id"] != now:
                     close()
-                    now, state = row["conv_id"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, text = parse_piece(row["piece"])
+                    now, state = row["conv_id"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0, ""]
+                turns, state[5] = read_turns(state[5] + row["piece"])
                 learned = unescape(row["piece"][row["loss_start"] :][: row["loss_length"]])
-                state[0] += 1
-                state[1].update(f"{role}\n{text}\n".encode())
+                state[0] += len(turns)
+                for role, text in turns:
+                    state[1].update(f"{role}\n{text}\n".encode())
                 state[2] += len(learned)
                 state[3].update(learned.encode())
                 state[4] += len(row["piece"])

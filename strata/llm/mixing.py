@@ -135,7 +135,7 @@ def training_order(mixed: DataFrame, into: str = "mix", due: str | None = None)
     that name (replaced if there is one) says when each copy is due.
     """
     columns = [F.col(f"`{c}`") for c in mixed.columns if c not in (into, due)]
-    timed = mixed.select(F.struct(*columns).alias("row"), F.explode(f"{into}.times").alias("time"))
+    timed = mixed.select(F.struct(*columns).alias("row"), F.explode(f"`{into}`.times").alias("time"))
     return timed.orderBy("time", "row.doc_id").select("row.*", *([F.col("time").alias(due)] if due else []))
 
 

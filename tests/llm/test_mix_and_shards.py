@@ -117,3 +117,14 @@ def test_shards_follow_the_training_order(spark):
     due = mixing.mix(df, mixing.words(F.col("text"))).select("doc_id", "text", F.explode("mix.times").alias("time"))
     wanted = [(r.doc_id, r.text) for r in due.orderBy("time", "doc_id").collect()]
     assert [(r.doc_id, r.text) for r in placed.orderBy("shard", "slot").collect()] == wanted
+
+
+def test_last_stages_keep_columns_with_clashing_names(spark):
+    made = [(i, f"text {i}", "ab"[i % 2], i, i, i, i, i) for i in range(30)]
+    names = "mix int, place int, shard int, slot int, row int"
+    df = spark.createDataFrame(made, f"doc_id long, text string, source string, {names}")
+    placed = corpus_pipeline.cut_shards(spark, corpus_pipeline.mix_sources(spark, df, ""), "")
+    assert placed.columns == [*df.columns, "shard_", "slot_"]
+    assert all(r.doc_id == r.mix == r.place == r.shard == r.slot == r.row for r in placed.collect())
+    with pytest.raises(ValueError, match="already"):
+        corpus_pipeline.mix_sources(spark, df.withColumn(corpus_pipeline.DUE, F.lit(1)), "")
