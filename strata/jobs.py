@@ -478,6 +478,12 @@ def monthly_sales_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return models.monthly_sales_forecast(star.fact_sales, star.dim_products, as_of=REPORTING_DATE)
 
 
+def recommend_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Products to offer each customer, over the stored fact and its dimensions."""
+    fact = fact_sales(spark, feeds_dir)
+    return models.recommend_products(fact, Warehouse(spark, default_root(spark)).read("gold", "dim_products"))
+
+
 def customer_churn_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return models.customer_churn_model(star_of(spark, feeds_dir).fact_sales, REPORTING_DATE)
 
