@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.functions.dates import parse_int_date
+from strata.operators.latest import latest_per_key
 from strata.plans import gold
 from strata.plans.silver import latest_customer_order
 from strata.plans.verify import verify_missing_keys
@@ -167,10 +168,17 @@ def semi_join_duplicates(star: Star) -> DataFrame:
 
 
 def dedup_latest(star: Star) -> DataFrame:
-    """Every raw customer row with a flag for the one the Silver load keeps."""
+    """Every raw customer row with a flag for the one the Silver load keeps.
+
+    Equal rows are counted first, and each id's latest row is joined back, so the
+    rows of an id that has very many are spread over tasks. Of equal rows one is kept.
+    """
     raw = star.raw["crm_cust_info"].filter(F.col("cst_id").isNotNull())
-    w = Window.partitionBy("cst_id").orderBy(*latest_customer_order())
-    return raw.withColumn("kept", F.row_number().over(w) == 1)
+    row = F.struct(*raw.columns)
+    latest = latest_per_key(raw, "cst_id", latest_customer_order()).select(F.col("cst_id").alias("_id"), row.alias("_latest"))
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).cast("int").alias("_n")).join(latest, F.col("cst_id") == F.col("_id"))
+    each = copies.select(*raw.columns, row.eqNullSafe(F.col("_latest")).alias("_is"), F.explode(F.sequence(F.lit(1), "_n")).alias("_copy"))
+    return each.select(*raw.columns, (F.col("_is") & (F.col("_copy") == 1)).alias("kept"))
 
 
 def derive_end_dates(star: Star) -> DataFrame:

@@ -153,7 +153,7 @@ def top_customers(fact: DataFrame, dim_customers: DataFrame, n: int = 10) -> Dat
     names = dim_customers.select(
         F.col("customer_key").alias("_ck"), "customer_number", "first_name", "last_name", "country"
     )
-    ranked = F.broadcast(top).join(names, F.col("customer_key") == F.col("_ck"), "left")
+    ranked = names.join(F.broadcast(top), F.col("customer_key") == F.col("_ck"))
     rank = F.row_number().over(Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_key").asc()))
     return ranked.select(
         rank.cast("int").alias("rank"),
