@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import DAY_FIRST, INT_DATE, YEAR_FIRST, is_valid_date_text
 from strata.operators.keys import DEFAULT_ROWS_PER_BUCKET
-from strata.plans import silver
 from strata.plans.gold import fact_sales, with_star
 from strata.plans.star import Star
 from strata.sources.feeds import FEEDS, MAX_STRING_CHARS, enforce_bounds, read_feed
