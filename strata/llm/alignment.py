@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.graphs import saved
 from strata.llm.vocabularies import byte_tokenizer, id_type, piece_tokenizer, portions
+from strata.operators.components import saved
 
 #: Counts of so many of the most frequent pairs go to every task; other pairs are joined.
 FREQUENT_PAIRS = 1 << 18

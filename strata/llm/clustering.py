@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.graphs import saved
+from strata.operators.components import saved
 
 DIMENSIONS = 64
 SCALE = 256

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.graphs import connected_components, runs, saved
+from strata.llm.runs import runs
+from strata.operators.components import connected_components, saved
 
 COSINE = 0.93
 RECALL = 0.999

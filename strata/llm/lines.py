@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.graphs import saved
+from strata.operators.components import saved
 from strata.operators.joins import broadcast_if_small
 
 #: A bit map of line hashes has so many rows of 256 bits each.

@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.graphs import saved
 from strata.llm.vocabularies import byte_tokenizer, id_type, portions
+from strata.operators.components import saved
 from strata.operators.joins import broadcast_if_small
 
 SEQUENCE = 1024

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.graphs import connected_components, runs, saved
+from strata.llm.runs import runs
+from strata.operators.components import connected_components, saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.graphs import saved
+from strata.operators.components import saved
 from strata.operators.joins import broadcast_if_small
 
 MAX_SAMPLE = 20_000

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from strata.llm import embeddings, simhash
-from strata.llm.graphs import connected_components
+from strata.operators.components import connected_components
 from tests.llm.corpus import SCHEMA, rows
 
 
