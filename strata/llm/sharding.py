@@ -1,48 +1,25 @@
 """Cut a corpus into shards of nearly equal bytes, by sampled splitters.
 
 Documents are ordered by a key, such as a hash of their text or their place in
-training, and where keys are equal by a hash of the whole row. A sample in which
-each document's chance grows with its size gives quantiles of that order, which
-cut the corpus into ranges. As they are quantiles of key and hash, a key with very
-many rows gets ranges of its own, and the rows around it keep their order. Then
-every document's place in the whole order is known from the sums of the ranges
-before its own, and the place decides its shard.
+training, and where keys are equal by a hash of the whole row. Splitters from
+size-weighted samples cut that order into ranges, and overfull ranges into smaller
+ones. As they cut by key and hash, a key with very many rows gets ranges of its
+own, and the rows around it keep their order. Then every document's place in the
+whole order is known from the sums of the ranges before its own, and the place
+decides its shard.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.keys import bucket_of
+from strata.llm.ranges import range_numbers
+from strata.operators.components import saved
 
 SHARDS = 16
-SAMPLES_PER_RANGE = 16
 RANGE_BYTES = 256 << 20
-
-
-def _fraction(hashed: Column) -> Column:
-    """A number from 0 up to 1 from a hash."""
-    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
-
-
-def splitters(rows: DataFrame, total: int, ranges: int, samples_per_range: int = SAMPLES_PER_RANGE) -> list[Row]:
-    """Places that cut ``rows`` (at, size) into about ``ranges`` ranges of equal size.
-
-    Collects about ``ranges`` * ``samples_per_range`` places.
-    """
-    unit = max(1, total) / (ranges * samples_per_range)
-    drawn = rows.where(_fraction(F.xxhash64("at", F.lit("sample"))) < F.col("size") / unit)
-    # A drawn row stands for one unit, or for itself if it is larger.
-    weighed = F.struct("at", F.greatest(F.col("size").cast("double"), F.lit(unit)).alias("weight"))
-    points = drawn.agg(F.sort_array(F.collect_list(weighed))).first()[0]
-    share, done, cuts = sum(p["weight"] for p in points) / ranges, 0.0, []
-    for point in points:
-        upto = done + point["weight"]
-        if upto // share > done // share and (not cuts or cuts[-1] != point["at"]):
-            cuts.append(point["at"])
-        done = upto
-    return cuts
+MAX_RANGES = 1 << 20
 
 
 def shard(
@@ -64,19 +41,22 @@ def shard(
 
     The ranges hold a quarter of ``range_bytes`` on average, and hardly ever more
     than all of it, apart from larger documents and rows equal in every column.
-    Only samples and the splitters pass through the driver.
+    Where that would take more than ``MAX_RANGES`` ranges, they hold more, so that
+    their sums, one row each, can always be broadcast. Texts are read twice: for
+    keys and sizes, which are saved, and to place the documents.
     """
     columns = [F.col(f"`{c}`") for c in documents.columns if c != into]
     at = F.struct(key.alias("key"), F.xxhash64(*columns).alias("tie"))
     rows = documents.select(F.struct(*columns).alias("row"), size.cast("long").alias("size"), at.alias("at"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    ranges = max(4 * shards, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * total // range_bytes)
-    bounds = splitters(rows, total, ranges)
-    ranged = rows.withColumn("range", bucket_of(F.col("at"), bounds, rows.schema["at"].dataType))
+    keys = saved(rows.select("at", "size"))
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    share = max(1, range_bytes // 4, total // MAX_RANGES)
+    least = max(4 * shards, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = range_numbers(keys, total, share, 4 * share, least)
 
     # One row per range.
     before = Window.partitionBy(F.lit(0)).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranged.groupBy("range").agg(F.sum("size").alias("sum"), F.count("*").alias("rows"))
+    sums = ranged(keys).groupBy("range").agg(F.sum("size").alias("sum"), F.count("*").alias("rows"))
     starts = sums.select(
         "range",
         F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("size_before"),
@@ -85,7 +65,8 @@ def shard(
     within = Window.partitionBy("range").orderBy("at", "size")
     upto = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (
-        ranged.withColumn("upto", upto)
+        ranged(rows)
+        .withColumn("upto", upto)
         .withColumn("number", F.row_number().over(within))
         .join(F.broadcast(starts), "range")
         .withColumn("number", F.col("rows_before") + F.col("number") - 1)

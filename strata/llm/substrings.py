@@ -23,11 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.ranges import range_numbers
 from strata.llm.tokens import SPACED, slices, split_words
-from strata.operators.keys import range_bucket
+from strata.operators.components import saved
 
 WINDOW_WORDS = 13
 RANGE_BYTES = 8 << 20
+#: Text whose hashes one part of the index holds.
+PART_BYTES = 64 << 20
 SLICE_BYTES = 2 << 20
 
 MESSAGE = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("hashes", pa.binary()), ("flags", pa.binary())])
@@ -223,17 +226,20 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, range_bytes
     the same doc_id don't repeat each other. Other columns are ignored.
 
     Windows are compared by 64-bit hashes. Each range of doc_ids holds about
-    ``range_bytes`` of text and is processed as a whole.
+    ``range_bytes`` of text, and hardly ever more than twice that beside a longer
+    document; it is processed as a whole.
     """
     spark = documents.sparkSession
     slim = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows, size = slim.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(math.ceil((size or 0) / range_bytes), min(n_parts, rows or 1))
+    at = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id").alias("at")
+    keys = saved(slim.select(at, (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")))
+    rows, size = keys.agg(F.count("*"), F.sum("size")).first()
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = max(n_tasks, math.ceil((size or 0) / PART_BYTES))
+    ranged = range_numbers(keys, size or 0, range_bytes, 2 * range_bytes, min(n_tasks, rows or 1))
     finder = Finder(window, n_parts)
-    dealt = slim.withColumn("block", range_bucket(slim, ["doc_id"], n_ranges, rows).cast("long")).repartition(
-        n_parts, "block"
-    )
+    dealt = ranged(slim.select("doc_id", "text", at)).select("doc_id", "text", F.col("range").alias("block"))
+    dealt = dealt.repartition(n_parts, "block")
     ranges = dealt.groupBy("block")
     hits = (
         ranges.applyInArrow(lambda documents: finder.probe(documents), MESSAGE_TYPE)
