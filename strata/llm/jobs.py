@@ -58,8 +58,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
-    found = decontaminate.contamination(_read(spark, tables_dir, "benchmark"), F.col("text"))
-    rows = _read(spark, tables_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    documents = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    rows = decontaminate.find_passages(documents, _read(spark, tables_dir, "benchmark")).select("doc_id", "found.*")
     ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return rows.select(
         "doc_id",

@@ -77,8 +77,9 @@ def test_benchmark_passages_are_found(spark):
         want[doc_id, len(words), len(hit), tuple(sorted(i for i in found if i is not None))] += 1
     df = spark.createDataFrame(data, SCHEMA)
     for block_bytes in (16 << 20, 500):
-        found = df.select("doc_id", decontaminate.contamination(benchmark, df.text, block_bytes=block_bytes).alias("f"))
-        got = found.select("doc_id", "f.n_words", "f.n_hit", "f.items").collect()
+        found = decontaminate.find_passages(df, benchmark, block_bytes=block_bytes)
+        assert found.columns == [*df.columns, "found"]
+        got = found.select("doc_id", "found.n_words", "found.n_hit", "found.items").collect()
         assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in got) == want
     kept = decontaminate.remove_contaminated(df, benchmark)
     assert kept.columns == df.columns
@@ -86,12 +87,14 @@ def test_benchmark_passages_are_found(spark):
     assert decontaminate.remove_contaminated(df, benchmark.where("false")).count() == len(data)
 
 
-def test_longest_match_and_its_place(spark):
+@pytest.mark.parametrize("block_bytes", [16 << 20, 60])
+def test_longest_match_and_its_place(spark, block_bytes):
     item = " ".join(f"b{i}" for i in range(30))
     text = "x y " + " ".join(f"B{i}" for i in range(4, 21)) + " z " + " ".join(f"b{i}" for i in range(12))
     df = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    benchmark = spark.createDataFrame([(9, item)], "item_id long, text string")
-    found = df.select(decontaminate.contamination(benchmark, df.text).alias("f")).first().f
+    items = [(9, item), (8, "nothing like it"), (7, item[: item.index("b15")])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_passages(df, benchmark, block_bytes=block_bytes).first().found
     assert (found.longest, found.longest_start, found.longest_item, found.n_hit) == (17, 2, 9, 29)
 
 
