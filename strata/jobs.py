@@ -333,18 +333,15 @@ def sales_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def sales_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    star = star_of(spark, feeds_dir)
-    return reports.sales_by_category(star.fact_sales, star.dim_products)
+    return reports.sales_by_category(star_of(spark, feeds_dir).sales_with("category", "subcategory"))
 
 
 def sales_by_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    star = star_of(spark, feeds_dir)
-    return reports.sales_by_country(star.fact_sales, star.dim_customers)
+    return reports.sales_by_country(star_of(spark, feeds_dir).sales_with("country"))
 
 
 def sales_by_customer_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    star = star_of(spark, feeds_dir)
-    return reports.sales_by_customer_profile(star.fact_sales, star.dim_customers)
+    return reports.sales_by_customer_profile(star_of(spark, feeds_dir).sales_with("gender", "marital_status"))
 
 
 def customer_lifetime_value(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -375,8 +372,7 @@ def shipping_lead_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def customer_age_bands(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    star = star_of(spark, feeds_dir)
-    return reports.customer_age_bands(star.fact_sales, star.dim_customers, REPORTING_DATE)
+    return reports.customer_age_bands(star_of(spark, feeds_dir).sales_with("birthdate"), REPORTING_DATE)
 
 
 def rfm_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -388,8 +384,7 @@ def cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def category_growth_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    star = star_of(spark, feeds_dir)
-    return reports.category_growth_by_year(star.fact_sales, star.dim_products)
+    return reports.category_growth_by_year(star_of(spark, feeds_dir).sales_with("category"))
 
 
 def running_monthly_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -402,8 +397,7 @@ def fact_sales_as_of(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def category_margin(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    star = star_of(spark, feeds_dir)
-    return reports.category_margin(star.fact_sales, star.dim_products)
+    return reports.category_margin(star_of(spark, feeds_dir).sales_with("category", "cost"))
 
 
 def product_abc_classes(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -461,8 +455,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, feeds_dir: str) -> D
 
 
 def approx_sales_quantiles_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    star = star_of(spark, feeds_dir)
-    return sketches.approx_sales_quantiles_by_category(star.fact_sales, star.dim_products)
+    return sketches.approx_sales_quantiles_by_category(star_of(spark, feeds_dir).sales_with("category"))
 
 
 def approx_top_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -474,8 +467,7 @@ def kmeans_customer_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def monthly_sales_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    star = star_of(spark, feeds_dir)
-    return models.monthly_sales_forecast(star.fact_sales, star.dim_products, as_of=REPORTING_DATE)
+    return models.monthly_sales_forecast(star_of(spark, feeds_dir).sales_with("category"), as_of=REPORTING_DATE)
 
 
 def recommend_products(spark: SparkSession, feeds_dir: str) -> DataFrame:

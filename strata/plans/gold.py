@@ -6,6 +6,8 @@ right-hand keys multiply rows, and unmatched rows stay with NULLs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,16 +138,22 @@ def dim_products(
     return numbered.select("product_key", *DIM_PRODUCT_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, attributes: Sequence[str] = ()
+) -> DataFrame:
     """Silver sales with the surrogate keys of the current product version and
     the customer. Several matches multiply a line; no match leaves NULL.
 
+    ``attributes`` are further columns of either dimension to bring along, so
+    that a report by category or country joins each dimension only once.
+
     The dimensions grow with the data, so no broadcast is forced: adaptive
     execution broadcasts a side only when its real shuffle size is small, and
     splits the partitions of hot customers and products otherwise.
     """
-    p = products.select(F.col("product_number").alias("_pn"), "product_key")
-    c = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
+    of_product, of_customer = ([a for a in attributes if a in dim.columns] for dim in (products, customers))
+    p = products.select(F.col("product_number").alias("_pn"), "product_key", *of_product)
+    c = customers.select(F.col("customer_id").alias("_cid"), "customer_key", *of_customer)
     joined = sales.join(p, F.col("sls_prd_key") == F.col("_pn"), "left").join(
         c, F.col("sls_cust_id") == F.col("_cid"), "left"
     )
@@ -159,6 +167,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *attributes,
     )
 
 

@@ -1,9 +1,11 @@
 """Analytical reports over the published star.
 
-Every report aggregates before it joins: fact rows are reduced per key with
-map-side partial aggregation first, and only the per-key results meet the
-dimensions. Global positions (ranks, running shares) use the bucketed
-numbering of ``strata.operators.keys`` rather than an unpartitioned window.
+Reports per customer or product aggregate before they join: fact rows are
+reduced per key with map-side partial aggregation first, and only the per-key
+results meet the dimensions. Reports by an attribute, such as a category or a
+country, take fact rows that already carry it (``Star.sales_with``). Global
+positions (ranks, running shares) use the bucketed numbering of
+``strata.operators.keys`` rather than an unpartitioned window.
 """
 
 from __future__ import annotations
@@ -68,46 +70,26 @@ def sales_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_product_attrs(fact: DataFrame, dim_products: DataFrame, *attrs: str) -> DataFrame:
-    """Fact rows with product attributes; NULL when the key is NULL or unmatched."""
-    p = dim_products.select(F.col("product_key").alias("_pk"), *attrs)
-    return fact.join(p, fact["product_key"] == p["_pk"], "left").drop("_pk")
-
-
-def _with_customer_attrs(fact: DataFrame, dim_customers: DataFrame, *attrs: str) -> DataFrame:
-    c = dim_customers.select(F.col("customer_key").alias("_ck"), *attrs)
-    return fact.join(c, fact["customer_key"] == c["_ck"], "left").drop("_ck")
-
-
-def sales_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def sales_by_category(fact: DataFrame) -> DataFrame:
     """Revenue and units per (category, subcategory), with revenue share."""
-    grouped = (
-        _with_product_attrs(fact, dim_products, "category", "subcategory")
-        .groupBy("category", "subcategory")
-        .agg(_lines(), _orders(), _quantity(), _revenue())
-    )
+    grouped = fact.groupBy("category", "subcategory").agg(_lines(), _orders(), _quantity(), _revenue())
     # One row per category group: the lookup bounds the number of groups.
     total = F.sum("revenue").over(Window.partitionBy())
     return grouped.withColumn("revenue_share", _ratio(F.col("revenue"), total))
 
 
-def sales_by_country(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def sales_by_country(fact: DataFrame) -> DataFrame:
     """Revenue, customers, orders and average order value per country."""
     return (
-        _with_customer_attrs(fact, dim_customers, "country")
-        .groupBy("country")
+        fact.groupBy("country")
         .agg(_customers(), _orders(), _revenue())
         .withColumn("avg_order_value", _ratio(F.col("revenue"), F.col("orders")))
     )
 
 
-def sales_by_customer_profile(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def sales_by_customer_profile(fact: DataFrame) -> DataFrame:
     """Revenue and customers per (gender, marital status)."""
-    return (
-        _with_customer_attrs(fact, dim_customers, "gender", "marital_status")
-        .groupBy("gender", "marital_status")
-        .agg(_customers(), _orders(), _revenue())
-    )
+    return fact.groupBy("gender", "marital_status").agg(_customers(), _orders(), _revenue())
 
 
 def customer_totals(fact: DataFrame) -> DataFrame:
@@ -243,11 +225,10 @@ def age_band(age: Column) -> Column:
     return out.otherwise(F.lit(AGE_BANDS[0][0]))
 
 
-def customer_age_bands(fact: DataFrame, dim_customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def customer_age_bands(fact: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Revenue and customers per age band at ``as_of`` (default: run date)."""
-    rows = _with_customer_attrs(fact, dim_customers, "birthdate")
     age = completed_years(F.col("birthdate"), as_of_date(as_of))
-    return rows.groupBy(age_band(age).alias("age_band")).agg(_customers(), _orders(), _revenue())
+    return fact.groupBy(age_band(age).alias("age_band")).agg(_customers(), _orders(), _revenue())
 
 
 def rfm_scores(
@@ -326,10 +307,10 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     )
 
 
-def category_growth_by_year(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def category_growth_by_year(fact: DataFrame) -> DataFrame:
     """Yearly revenue per category with the previous year's and the growth."""
     yearly = (
-        _with_product_attrs(fact.filter(F.col("order_date").isNotNull()), dim_products, "category")
+        fact.filter(F.col("order_date").isNotNull())
         .groupBy("category", F.year("order_date").alias("order_year"))
         .agg(_revenue())
     )
@@ -455,11 +436,10 @@ def fact_sales_as_of(sales: DataFrame, products: DataFrame, dim_customers: DataF
     )
 
 
-def category_margin(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def category_margin(fact: DataFrame) -> DataFrame:
     """Revenue, cost of goods and gross margin per category (current costs)."""
-    rows = _with_product_attrs(fact, dim_products, "category", "cost")
     cogs_line = F.when(F.col("cost").isNotNull() & F.col("quantity").isNotNull(), F.col("cost") * F.col("quantity"))
-    grouped = rows.groupBy("category").agg(
+    grouped = fact.groupBy("category").agg(
         _revenue(), F.coalesce(F.sum(cogs_line), F.lit(0)).cast(RUNNING_MONEY).alias("cost_of_goods")
     )
     margin = (F.col("revenue") - F.col("cost_of_goods")).cast(RUNNING_MONEY)

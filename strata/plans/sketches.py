@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.reports import _with_product_attrs, month_of
+from strata.plans.reports import month_of
 
 
 def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -24,13 +26,11 @@ def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.005) -> D
     )
 
 
-def approx_sales_quantiles_by_category(
-    fact: DataFrame, dim_products: DataFrame, accuracy: int = 10_000
-) -> DataFrame:
+def approx_sales_quantiles_by_category(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of sales amount per category from a
     Greenwald-Khanna summary: each value is one of the group's own, and its
     rank is within n/accuracy of the exact rank."""
-    rows = _with_product_attrs(fact, dim_products, "category").filter(F.col("sales_amount").isNotNull())
+    rows = fact.filter(F.col("sales_amount").isNotNull())
     q = F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], accuracy)
     return (
         rows.groupBy("category")
@@ -46,20 +46,17 @@ def approx_sales_quantiles_by_category(
 
 
 def approx_top_products(sales: DataFrame, support: float = 0.01) -> DataFrame:
-    """Products holding at least ``support`` of all sales lines.
+    """Products holding at least ``support`` of all sales lines, with estimated line counts.
 
-    A frequent-items sketch (Karp-Schenker-Papadimitriou, one pass, at most
-    1/support counters) yields a candidate superset with no false negatives;
-    the candidates, a set of proven size, are then counted exactly.
+    One pass over the lines fills a frequent-items sketch in each task; merged
+    sketches stay as small. An estimate is never below the real count and at most
+    2.1% of the ``support`` threshold above it, so no such product is missed.
     """
-    lines = sales.filter(F.col("sls_prd_key").isNotNull()).select(F.col("sls_prd_key").alias("product_number"))
-    n = lines.count()
-    spark = sales.sparkSession
-    if n == 0:
-        return spark.createDataFrame([], "product_number string, estimated_lines long")
-    candidates = lines.stat.freqItems(["product_number"], support * 0.9).first()[0]
-    cand = spark.createDataFrame([(c,) for c in candidates], "product_number string")
-    counted = lines.join(F.broadcast(cand), "product_number", "left_semi").groupBy("product_number").agg(
-        F.count(F.lit(1)).cast("bigint").alias("estimated_lines")
+    # With m counters, estimates are at most 3.5 / m of all lines too high; m is tracked / 0.75 or more.
+    tracked, listed = math.ceil(125 / support), math.ceil(2 / support)
+    top = F.call_function("approx_top_k", "sls_prd_key", F.lit(listed), F.lit(tracked))
+    lines = sales.filter(F.col("sls_prd_key").isNotNull())
+    found = lines.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select(F.inline("top"), "n")
+    return found.filter(F.col("count") >= F.lit(support) * F.col("n")).select(
+        F.col("item").alias("product_number"), F.col("count").alias("estimated_lines")
     )
-    return counted.filter(F.col("estimated_lines") >= F.lit(support * n))

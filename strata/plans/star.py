@@ -82,6 +82,10 @@ class Star:
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.sales, self.dim_products, self.dim_customers)
 
+    def sales_with(self, *attributes: str) -> DataFrame:
+        """The sales fact with further columns of its products and customers."""
+        return gold.fact_sales(self.sales, self.dim_products, self.dim_customers, attributes)
+
     def silver_table(self, name: str) -> DataFrame:
         return getattr(self, SILVER_ATTRIBUTES[name])
 

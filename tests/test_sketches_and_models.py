@@ -33,10 +33,9 @@ def test_distinct_customers_within_five_percent(star):
 
 
 def test_quantiles_within_rank_error(star):
-    got = {r.category: r for r in sketches.approx_sales_quantiles_by_category(star.fact_sales, star.dim_products).collect()}
-    rows = reports._with_product_attrs(star.fact_sales, star.dim_products, "category").filter(
-        F.col("sales_amount").isNotNull()
-    )
+    sales = star.sales_with("category")
+    got = {r.category: r for r in sketches.approx_sales_quantiles_by_category(sales).collect()}
+    rows = sales.filter(F.col("sales_amount").isNotNull())
     values = {}
     for r in rows.select("category", "sales_amount").collect():
         values.setdefault(r.category, []).append(r.sales_amount)
@@ -91,16 +90,8 @@ def test_segments_cover_every_customer(star):
 
 def test_forecast_continues_a_linear_series(spark):
     # A made-up category whose revenue grows by 10 a month.
-    rows = [
-        (f"SO{i}", 1, 1, dt.date(2020 + i // 12, 1 + i % 12, 1), None, None, Decimal(100 + 10 * i), 1, Decimal(1))
-        for i in range(24)
-    ]
-    fact = spark.createDataFrame(
-        rows,
-        "order_number string, product_key long, customer_key long, order_date date, ship_date date, due_date date,"
-        " sales_amount decimal(18,4), quantity int, price decimal(18,4)",
-    )
-    dim = spark.createDataFrame([(1, "TOYS")], "product_key long, category string")
-    out = models.monthly_sales_forecast(fact, dim, horizon=2).orderBy("forecast_month").collect()
+    rows = [("TOYS", dt.date(2020 + i // 12, 1 + i % 12, 1), Decimal(100 + 10 * i)) for i in range(24)]
+    fact = spark.createDataFrame(rows, "category string, order_date date, sales_amount decimal(18,4)")
+    out = models.monthly_sales_forecast(fact, horizon=2).orderBy("forecast_month").collect()
     assert [r.forecast_month for r in out] == [dt.date(2022, 1, 1), dt.date(2022, 2, 1)]
     assert [round(r.trend_revenue, 6) for r in out] == [340.0, 350.0]
