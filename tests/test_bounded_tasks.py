@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from strata.operators.joins import lookup_join
+from strata.plans import reports
+from strata.sources.feeds import read_feed, write_csv_feed
 
 
 def test_frequent_keys_are_spread(spark):
@@ -15,3 +19,16 @@ def test_frequent_keys_are_spread(spark):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.collect()))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort " not in plan and "_piece" in plan
+
+
+def test_open_orders_do_not_depend_on_the_parts(spark):
+    lines = [(f"o{i % 7}", 1 + i % 5, 3 + i % 9, 10 * i) for i in range(60)]
+    day = "date_add(DATE'2024-01-01', {})".format
+    sales = spark.createDataFrame(lines, "sls_ord_num string, a int, b int, sls_sales int").selectExpr(
+        "sls_ord_num", f"{day('a')} sls_order_dt", f"{day('b')} sls_ship_dt", f"{day('4')} sls_due_dt", "sls_sales", "1 sls_quantity"
+    )
+    whole, cut = (sorted(reports.order_backlog(sales, n).collect()) for n in (1000, 5))
+    assert whole == cut and whole
+    first = whole[3]
+    open_then = [n for n, a, b, _ in lines if a <= 4 < b]
+    assert (first.open_lines, first.open_orders) == (len(open_then), len(set(open_then)))
