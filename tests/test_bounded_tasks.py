@@ -32,3 +32,10 @@ def test_open_orders_do_not_depend_on_the_parts(spark):
     first = whole[3]
     open_then = [n for n, a, b, _ in lines if a <= 4 < b]
     assert (first.open_lines, first.open_orders) == (len(open_then), len(set(open_then)))
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch):
+    feed = spark.range(35).coalesce(1).select(F.concat(F.lit("CX-"), "id").alias("cid"), F.lit("France").alias("cntry"))
+    write_csv_feed(feed, scratch, "erp_loc_a101", rows_per_file=10)
+    back = read_feed(spark, scratch, "erp_loc_a101", "csv")
+    assert len(back.inputFiles()) == 4 and sorted(back.collect()) == sorted(feed.collect())
