@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup_join
-from strata.plans import reports
+from strata.plans import models, reports
 from strata.sources.feeds import read_feed, write_csv_feed
 
 
@@ -39,3 +40,18 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch):
     write_csv_feed(feed, scratch, "erp_loc_a101", rows_per_file=10)
     back = read_feed(spark, scratch, "erp_loc_a101", "csv")
     assert len(back.inputFiles()) == 4 and sorted(back.collect()) == sorted(feed.collect())
+
+
+def test_most_likely_products_are_those_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    customers, products = rng.normal(size=(40, 4)), rng.normal(size=(300, 4)) * rng.exponential(size=(300, 1))
+    tables = [
+        spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(m)], "id int, features array<float>")
+        for m in (customers, products)
+    ]
+    wanted = -np.sort(-(customers @ products.T), axis=1)[:, :6]
+    for at_once in (1000, 25):
+        got = {r.id: r for r in models.most_likely(*tables, depth=6, at_once=at_once).collect()}
+        assert len(got) == 40
+        for i, r in got.items():
+            assert np.allclose(sorted(r.scores, reverse=True), wanted[i], atol=1e-4) and len(set(r.products)) == 6
