@@ -28,12 +28,33 @@ def fact(spark):
     )
 
 
+@pytest.fixture()
+def small_parts(monkeypatch):
+    monkeypatch.setattr(parts.in_parts, "__kwdefaults__", {"rows_per_part": 20})
+
+
+def deals(df) -> int:
+    """How often a plan deals rows out by their number."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression")
+
+
+def test_groups_count_orders_and_customers_once(spark, fact, small_parts):
+    got = reports.group_totals(fact, {"country": F.col("country")})
+    want = fact.groupBy("country").agg(
+        F.count(F.lit(1)), F.count_distinct("order_number"), F.count_distinct("customer_key"), F.sum("quantity"),
+        F.sum("sales_amount").cast("decimal(28,4)"),
+    )
+    assert deals(got) == 1
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 @pytest.mark.parametrize(
     "report",
     [
         reports.order_totals,
+        reports.sales_by_month,
     ],
-    ids=["orders"],
+    ids=["orders", "months"],
 )
 def test_reports_do_not_depend_on_the_parts(spark, fact, report, monkeypatch):
     whole = sorted(map(repr, report(fact).collect()))
