@@ -52,9 +52,10 @@ def test_groups_count_orders_and_customers_once(spark, fact, small_parts):
     "report",
     [
         reports.order_totals,
+        reports.customer_totals,
         reports.sales_by_month,
     ],
-    ids=["orders", "months"],
+    ids=["orders", "customers", "months"],
 )
 def test_reports_do_not_depend_on_the_parts(spark, fact, report, monkeypatch):
     whole = sorted(map(repr, report(fact).collect()))
