@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import parts
-from strata.plans import reports
+from strata.plans import models, reports
 
 
 
@@ -54,8 +54,9 @@ def test_groups_count_orders_and_customers_once(spark, fact, small_parts):
         reports.order_totals,
         reports.customer_totals,
         reports.sales_by_month,
+        lambda fact: models.customer_features(fact, "2025-01-01"),
     ],
-    ids=["orders", "customers", "months"],
+    ids=["orders", "customers", "months", "features"],
 )
 def test_reports_do_not_depend_on_the_parts(spark, fact, report, monkeypatch):
     whole = sorted(map(repr, report(fact).collect()))
