@@ -55,11 +55,12 @@ def test_groups_count_orders_and_customers_once(spark, fact, small_parts):
         reports.customer_totals,
         reports.sales_by_month,
         reports.sales_by_country,
+        lambda fact: reports.rfm_scores(fact, "2025-01-01"),
         lambda fact: models.customer_features(fact, "2025-01-01"),
         reports.sales_by_customer_profile,
         lambda fact: reports.customer_age_bands(fact, "2025-01-01"),
     ],
-    ids=["orders", "customers", "months", "countries", "features", "profiles", "ages"],
+    ids=["orders", "customers", "months", "countries", "scores", "features", "profiles", "ages"],
 )
 def test_reports_do_not_depend_on_the_parts(spark, fact, report, monkeypatch):
     whole = sorted(map(repr, report(fact).collect()))
