@@ -59,8 +59,9 @@ def test_groups_count_orders_and_customers_once(spark, fact, small_parts):
         lambda fact: models.customer_features(fact, "2025-01-01"),
         reports.sales_by_customer_profile,
         lambda fact: reports.customer_age_bands(fact, "2025-01-01"),
+        lambda fact: models.kmeans_customer_segments(fact, "2025-01-01").drop("segment", "distance_to_centre"),
     ],
-    ids=["orders", "customers", "months", "countries", "scores", "features", "profiles", "ages"],
+    ids=["orders", "customers", "months", "countries", "scores", "features", "profiles", "ages", "segments"],
 )
 def test_reports_do_not_depend_on_the_parts(spark, fact, report, monkeypatch):
     whole = sorted(map(repr, report(fact).collect()))
