@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import norm
 from strata.functions.dates import DAY_FIRST, parse_date_text
+from strata.operators.keys import flag_missing
 from strata.plans.gold import with_star
 from strata.plans.star import Star
 
@@ -280,16 +281,9 @@ def single_check(star: Star, name: str) -> DataFrame:
 
 def orphan_flags(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Every fact row with flags for a product or customer key that matches no
-    dimension row (a NULL key never matches). Dimension keys are reduced to a
-    distinct set on the join key, so the join cannot multiply fact rows."""
-    p = dim_products.select(F.col("product_key").alias("_pk")).distinct().withColumn("_p_hit", F.lit(True))
-    c = dim_customers.select(F.col("customer_key").alias("_ck")).distinct().withColumn("_c_hit", F.lit(True))
-    joined = fact.join(p, fact["product_key"] == p["_pk"], "left").join(c, F.col("customer_key") == F.col("_ck"), "left")
-    return joined.select(
-        *fact.columns,
-        F.col("_p_hit").isNull().alias("missing_product"),
-        F.col("_c_hit").isNull().alias("missing_customer"),
-    )
+    dimension row (a NULL key never matches)."""
+    flagged = flag_missing(fact, "product_key", dim_products, "missing_product")
+    return flag_missing(flagged, "customer_key", dim_customers, "missing_customer")
 
 
 def orphan_fact_rows(star: Star) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import parts
+from strata.operators.keys import flag_missing
 from strata.plans import models, reports
 
 
@@ -68,3 +69,14 @@ def test_reports_do_not_depend_on_the_parts(spark, fact, report, monkeypatch):
     monkeypatch.setattr(parts.in_parts, "__kwdefaults__", {"rows_per_part": 20})
     dealt = report(fact)
     assert sorted(map(repr, dealt.collect())) == whole and whole
+
+
+def test_missing_keys_are_found_without_moving_rows(spark):
+    rows = spark.createDataFrame([(k,) for k in (None, 1, 2, 2, 5, 999_999, 1_000_000, 1_000_001, -3)], "k long")
+    dim = spark.createDataFrame([(k,) for k in (None, 1, 2, 2, 3, 999_999, 1_000_000, -3)], "k long")
+    want = [(None, True), (-3, False), (1, False), (2, False), (2, False), (5, True), (999_999, False), (1_000_000, False), (1_000_001, True)]
+    for most in (100, 1):
+        got = flag_missing(rows, "k", dim, "missing", max_runs=most)
+        assert sorted(map(tuple, got.collect()), key=lambda r: (r[0] is not None, r[0] or 0)) == want
+    plan = flag_missing(rows, "k", dim, "missing")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
