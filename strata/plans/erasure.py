@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import strip_key_prefix, strip_key_separators
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import broadcast_if_small, flag_candidates
 from strata.plans.refresh import bronze_tables, feed_rules, load_bronze, load_silver, publish_gold
 from strata.session import checkpoint_dir
 from strata.sources.feeds import FEEDS
@@ -21,25 +21,27 @@ def without_customers(raw: dict[str, DataFrame], requests: DataFrame) -> dict[st
 
     Their customer numbers are those of any row with a requested id. Rows with such an
     id or number go, in whichever form a feed writes the number. Sales lines stay, but
-    lose the customer's id.
+    lose the customer's id; only lines that may hold a requested id are shuffled.
     """
     checkpoint_dir(requests.sparkSession)
     ids = requests.select(F.col("cst_id").cast("long").alias("_id")).where("_id IS NOT NULL").distinct().checkpoint(eager=True)
     customers = raw["crm_cust_info"]
     numbers = customers.join(broadcast_if_small(ids), F.col("cst_id") == F.col("_id"), "left_semi")
     numbers = broadcast_if_small(numbers.select(F.trim("cst_key").alias("_number")).distinct().checkpoint(eager=True))
+    sales = flag_candidates(raw["crm_sales_info"], "sls_cust_id", ids, "_asked")
     ids = broadcast_if_small(ids)
 
     def without(df: DataFrame, number: Column) -> DataFrame:
         return df.join(numbers, number == F.col("_number"), "left_anti")
 
-    sales = raw["crm_sales_info"]
-    columns = [F.when(F.col("_id").isNull(), F.col(c)).alias(c) if c == "sls_cust_id" else F.col(c) for c in sales.columns]
+    names = raw["crm_sales_info"].columns
+    columns = [F.when(F.col("_id").isNull(), F.col(c)).alias(c) if c == "sls_cust_id" else F.col(c) for c in names]
+    asked = sales.where("_asked").join(ids, F.col("sls_cust_id") == F.col("_id"), "left").select(*columns)
     return raw | {
         "crm_cust_info": without(customers.join(ids, F.col("cst_id") == F.col("_id"), "left_anti"), F.trim("cst_key")),
         "erp_cust_az12": without(raw["erp_cust_az12"], strip_key_prefix("cid")),
         "erp_loc_a101": without(raw["erp_loc_a101"], strip_key_separators("cid")),
-        "crm_sales_info": sales.join(ids, F.col("sls_cust_id") == F.col("_id"), "left").select(*columns),
+        "crm_sales_info": sales.where("NOT _asked").select(*names).union(asked),
     }
 
 

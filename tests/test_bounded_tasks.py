@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from strata.operators.joins import lookup_join
+from strata.operators.joins import flag_candidates, lookup_join
 from strata.plans import models, reports
 from strata.sources.feeds import read_feed, write_csv_feed
 
@@ -55,3 +55,25 @@ def test_most_likely_products_are_those_of_all_pairs(spark):
         assert len(got) == 40
         for i, r in got.items():
             assert np.allclose(sorted(r.scores, reverse=True), wanted[i], atol=1e-4) and len(set(r.products)) == 6
+
+
+def test_rows_of_frequent_keys_are_not_moved(spark):
+    sales = [(i % 7 or None, f"o{i}") for i in range(200)] + [(i, f"p{i}") for i in range(7, 40)]
+    rows = spark.createDataFrame(sales, "id int, number string")
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (9, "e"), (9, "f"), (None, "d")], "key int, name string")
+    got = lookup_join(rows, lookup, "id", "key", spread_by="number", rows_per_task=50, keys_in_place=4)
+    plain = rows.join(lookup, rows["id"] == lookup["key"], "left")
+    assert got.columns == plain.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "ShuffledHashJoin" in plan and "_piece" not in plan
+
+
+def test_no_wanted_value_is_missed(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 10 > 0, F.col("id")).alias("id"), F.lit("x").alias("other"))
+    wanted = spark.range(0, 3000, 7).toDF("w")
+    flags = {r.id: r.maybe for r in flag_candidates(rows, "id", wanted, "maybe", bits=1 << 14).collect() if r.id is not None}
+    assert len(flags) == 2700 and all(flags[i] for i in flags if i % 7 == 0)
+    assert sum(flags.values()) < 600
+    few = flag_candidates(rows, "id", wanted.where("w < 0"), "maybe")
+    assert few.count() == 3000 and few.where("maybe").count() == 0
