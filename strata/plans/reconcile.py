@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import repair_sales
 from strata.functions.dates import parse_int_date
+from strata.operators.joins import flag_candidates
+from strata.operators.parts import in_parts
 from strata.plans.gold import with_star
 from strata.sources.warehouse import Warehouse
 
@@ -19,6 +21,18 @@ def _month(date: Column) -> Column:
     return F.trunc(date, "month").alias("order_month")
 
 
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Each row that comes more than once, with ``_n``, how often. NULLs are equal.
+
+    Only the rows' hashes are shuffled, and then the few rows whose hash repeats.
+    """
+    digest = F.xxhash64(*rows.columns)
+    hashes = in_parts(rows.select(digest.alias("_hash")), rows.count(), "_hash")
+    repeated = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    candidates = flag_candidates(rows, digest, repeated, "_maybe").where("_maybe")
+    return candidates.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+
+
 def reconcile_revenue(store: Warehouse) -> DataFrame:
     """Explain the stored fact's revenue by the stored Bronze and Silver lines.
 
@@ -26,17 +40,16 @@ def reconcile_revenue(store: Warehouse) -> DataFrame:
     raw_revenue + repair_effect + fan_out_effect = gold_revenue. ``repeat_revenue`` is
     that of surplus copies of equal lines, ``orphan_revenue`` that of fact rows
     without product or customer. NULL amounts count as 0. All three layers must come
-    from one refresh. Equal raw lines are counted before they are summed, and each
-    layer is summed by month before the layers meet.
+    from one refresh. Each layer is summed by month before the layers meet.
     """
     raw = store.read("bronze", "crm_sales_info")
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     repaired = repair_sales("sls_sales", "sls_quantity", "sls_price")
     month = _month(parse_int_date("sls_order_dt"))
     orphan = F.col("product_key").isNull() | F.col("customer_key").isNull()
     sold = F.col("sales_amount")
     layers = [
-        copies.select(month, (F.col("sls_sales") * F.col("_n")).alias("raw"), ((F.col("_n") - 1) * repaired).alias("repeat")),
+        raw.select(month, F.col("sls_sales").alias("raw")),
+        repeated_rows(raw).select(month, ((F.col("_n") - 1) * repaired).alias("repeat")),
         store.read("silver", "crm_sales_info").select(_month(F.col("sls_order_dt")), F.col("sls_sales").alias("cleaned")),
         store.read("gold", "fact_sales").select(_month(F.col("order_date")), sold.alias("gold"), F.when(orphan, sold).alias("orphan")),
     ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import flag_candidates, lookup_join
 from strata.plans import models, reports
+from strata.plans.reconcile import repeated_rows
 from strata.sources.feeds import read_feed, write_csv_feed
 
 
@@ -77,3 +78,11 @@ def test_no_wanted_value_is_missed(spark):
     assert sum(flags.values()) < 600
     few = flag_candidates(rows, "id", wanted.where("w < 0"), "maybe")
     assert few.count() == 3000 and few.where("maybe").count() == 0
+
+
+def test_only_lines_that_may_repeat_are_grouped(spark):
+    lines = [(1, None), (None, 1), (None, 1), (None, None), (None, None), (None, None), (2, 3), (4, 5), (4, 5)]
+    rows = spark.createDataFrame(lines + [(i, i) for i in range(10, 500)], "a int, b int")
+    got = repeated_rows(rows)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([(None, 1, 2), (None, None, 3), (4, 5, 2)], key=repr)
+    assert "_maybe" in got._jdf.queryExecution().analyzed().toString()
